@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from quotemart.operators import asof, portfolio, quality, scd2, split_factor, staging
 from quotemart.operators.contracts import enforce_contract
 from quotemart.operators.fact import build_fact_rows
-from quotemart.schemas import FACT_PRICE_DAILY
+from quotemart.operators.merge import window_start_frame
+from quotemart.plans import load_jobs
+from quotemart.schemas import FACT_PRICE_DAILY, RAW_HISTORY, RAW_LISTING
+from quotemart.session import work_dir
 from quotemart.sources import pages as page_src
 from quotemart.sources import raw
 
@@ -106,6 +109,11 @@ def enforce_fact_contract(spark: SparkSession, root: str) -> DataFrame:
     return enforce_contract(price_fact(spark, root), FACT_PRICE_DAILY)
 
 
+def window_start(spark: SparkSession, root: str) -> DataFrame:
+    """Reload bound of an incremental run over the full fact: its last day minus seven days."""
+    return window_start_frame(price_fact(spark, root))
+
+
 # ---------------------------------------------------------------- dimension
 
 
@@ -372,3 +380,38 @@ def source_check_report(spark: SparkSession, root: str) -> DataFrame:
     """Per requested board and day: missing columns, rows and the load outcome."""
     return page_src.source_check_report(raw.read_pages(spark, root))
 
+
+
+def load_history_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Land every fetched history page as raw partitions and read the landed rows back."""
+    target = f"{work_dir(spark, 'raw-history')}/trade_history"
+    report = load_jobs.land_history(spark, raw.read_pages(spark, root), target, RUN_TS)
+    if report.written == 0:
+        return spark.createDataFrame([], RAW_HISTORY)
+    return raw.read_raw(spark, target, RAW_HISTORY)
+
+
+def load_listing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Land every board's listing from the fetched pages and read it back (fails on a bad answer)."""
+    target = f"{work_dir(spark, 'raw-listing')}/listing_loads"
+    load_jobs.land_listing(spark, raw.read_pages(spark, root), target, RUN_TS)
+    return raw.read_raw(spark, target, RAW_LISTING)
+
+
+def fetch_exchange_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Run the paging and retry fetcher over every recorded request, answering from the recorded pages.
+
+    Each request (endpoint, market, board, day) carries its own recorded
+    answers, so the fetch runs on the executors exactly as against the live
+    API; the result holds every attempt the fetcher made.
+    """
+    pages = raw.read_pages(spark, root)
+    recorded = pages.groupBy("endpoint", "market", "board", "req_date").agg(
+        F.collect_list(F.struct("start", "fetched_at", "http_status", "body")).alias("recorded")
+    )
+
+    def transport_for(row):
+        return load_jobs.replay_transport(list(row["recorded"]))
+
+    fetched = load_jobs.fetch_pages(recorded, transport_for, backoff_seconds=0.0)
+    return fetched

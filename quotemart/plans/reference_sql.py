@@ -1,0 +1,23 @@
+"""Plain SQL statements of what the named queries return, for checking them with DuckDB.
+
+Each ``sql/NAME.sql`` file states the result of the query ``NAME`` directly
+from the raw tables (registered as views under their table names), with the
+same run parameters as ``catalog``. They are written from the definitions, not
+from the Spark plans, so a test that compares both checks the plan.
+"""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> SQL text, for every statement shipped with the package."""
+    out = {}
+    for name in sorted(os.listdir(SQL_DIR)):
+        if name.endswith(".sql"):
+            with open(os.path.join(SQL_DIR, name), encoding="utf-8") as f:
+                out[name[: -len(".sql")]] = f.read()
+    return out

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +64,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per Spark context.
+
+    Work that runs Python on the executors (``mapInPandas``) imports the
+    package there. A cluster normally has it installed; otherwise the driver
+    zips it and hands it to ``addPyFile``, which distributes it like ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_quotemart_shipped", False):
+        return
+    import quotemart
+
+    pkg_dir = os.path.dirname(os.path.abspath(quotemart.__file__))
+    zpath = os.path.join(tempfile.mkdtemp(prefix="quotemart-pkg-"), "quotemart.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    sc._quotemart_shipped = True
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably (survives the loss of executors)."""
     checkpoint_root(df.sparkSession)
