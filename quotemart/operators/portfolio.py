@@ -142,7 +142,9 @@ def adjusted_prices(fact: DataFrame, raw_splits: DataFrame, as_of: _dt.date | No
             "board",
             "trade_date",
             "close_price",
-            (F.col("close_price") * F.col("split_cum_factor") / F.col("_k_now")).alias("adjusted_close"),
+            (
+                F.col("close_price") * F.col("split_cum_factor") / F.coalesce(F.col("_k_now"), F.lit(1.0))
+            ).alias("adjusted_close"),
         )
     )
 
