@@ -33,17 +33,23 @@ VALID_SPLITS = """valid_splits AS (
   WHERE secid IS NOT NULL AND tradedate IS NOT NULL AND "before" > 0 AND "after" > 0
 )"""
 
-FACT = f"""fact AS (
+def fact_cte(name: str = "fact", history: str = "trade_history", splits: str = "valid_splits", run_ts: str = RUN_TS) -> str:
+    """The price fact over ``history`` with factors from the ``splits`` CTE, stamped ``run_ts``."""
+    return f"""{name} AS (
   SELECT {EXCHANGE} || '|' || h.SECID || '|' || strftime(h.dt, '%Y-%m-%d') AS price_key,
          {EXCHANGE} AS exchange, h.dt AS trade_date, h.SECID AS sec_id, h.board,
          CASE WHEN h.CURRENCYID = 'SUR' THEN 'RUB' ELSE h.CURRENCYID END AS currency,
          h.LEGALCLOSEPRICE AS close_price,
-         coalesce((SELECT round(product(v."after") / product(v."before"), 6) FROM valid_splits v
+         coalesce((SELECT round(product(v."after") / product(v."before"), 6) FROM {splits} v
                    WHERE v.secid = h.SECID AND v.tradedate <= h.dt), 1.0) AS split_cum_factor,
-         h._extracted_at AS extracted_at, {RUN_TS} AS updated_at
-  FROM (SELECT DISTINCT * FROM trade_history) h
+         h._extracted_at AS extracted_at, {run_ts} AS updated_at
+  FROM (SELECT DISTINCT * FROM {history}) h
 )"""
 
+
+FACT = fact_cte()
+
+
 STAGED_HISTORY = """staged AS (
   SELECT SECID AS sec_id, board, dt, CAST(round(NUMTRADES) AS BIGINT) AS num_trades,
          CAST(round(VOLUME) AS BIGINT) AS volume, LEGALCLOSEPRICE AS legal_close_price
