@@ -1,0 +1,43 @@
+"""Every named query equals its plain SQL statement run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from oracle import duck, rows_equal
+
+from quotemart.plans import catalog, load_jobs
+from quotemart.plans.reference_sql import reference_sql
+
+SQL = reference_sql()
+
+
+@pytest.fixture(scope="module")
+def connections(data_dir):
+    return {name: duck(os.path.join(data_dir, name)) for name in ("sf0.001", "odd")}
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_equals_reference_sql(spark, data_dir, connections, sample, name):
+    folder = os.path.join(data_dir, sample)
+    query = getattr(catalog, name)
+    if sample == "odd" and name == "load_listing_pages":
+        # the odd sample holds a listing answer without its columns: the load must refuse it
+        with pytest.raises(load_jobs.SourceCheckFailed):
+            query(spark, folder)
+        return
+    got = query(spark, folder).collect()
+    want = connections[sample].execute(SQL[name]).fetchall()
+    ok, msg = rows_equal(got, want)
+    assert ok, msg
+
+
+def test_every_column_is_named_as_declared(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    con = duck(folder)
+    for name in ("build_price_fact", "build_dim_security", "fact_quality_gate", "portfolio_holdings_on"):
+        got = getattr(catalog, name)(spark, folder).columns
+        want = [d[0] for d in con.execute(SQL[name]).description]
+        assert got == want, name
