@@ -178,6 +178,20 @@ def check_path_matches_file(raw_history: DataFrame) -> DataFrame:
     )
 
 
+def second_board_days(raw_history: DataFrame) -> DataFrame:
+    """Tickers landed on more than one board for the same day: the rows that break the fact's grain.
+
+    One row per ticker and day with its sorted boards and raw rows. The
+    aggregate is keyed by ticker and day, so it combines map-side.
+    """
+    return (
+        raw_history.where(F.col("SECID").isNotNull())
+        .groupBy(F.col("SECID").alias("sec_id"), F.col("dt").alias("trade_date"))
+        .agg(F.array_sort(F.collect_set("board")).alias("boards"), F.count(F.lit(1)).alias("rows"))
+        .where(F.size("boards") > 1)
+    )
+
+
 # ---------------------------------------------------------------- dimension checks
 
 

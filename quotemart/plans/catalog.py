@@ -282,6 +282,11 @@ def check_path_matches_file(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_path_matches_file(raw.read_history(spark, root))
 
 
+def second_board_days(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers and days landed on more than one board, which break the fact's grain."""
+    return quality.second_board_days(raw.read_history(spark, root))
+
+
 def check_one_open_version(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_one_open_version(security_dimension(spark, root))
 

@@ -420,6 +420,12 @@ FROM trade_history
 WHERE BOARDID IS DISTINCT FROM board OR TRADEDATE IS DISTINCT FROM dt
 """
 
+SECOND_BOARD_DAYS_SQL = """
+SELECT SECID AS sec_id, dt AS trade_date, list_sort(list_distinct(list(board))) AS boards, count(*) AS "rows"
+FROM trade_history WHERE SECID IS NOT NULL
+GROUP BY SECID, dt HAVING count(DISTINCT board) > 1
+"""
+
 CHECK_ONE_OPEN_VERSION_SQL = _with(*DIM_CTES) + f"""
 SELECT exchange, sec_id, count(*) FILTER (WHERE valid_to = {OPEN_TS}) AS open_versions
 FROM dim GROUP BY exchange, sec_id HAVING count(*) FILTER (WHERE valid_to = {OPEN_TS}) <> 1
@@ -774,6 +780,7 @@ def reference_sql() -> dict[str, str]:
         "check_factor_positive": CHECK_FACTOR_POSITIVE_SQL,
         "check_null_price_has_no_trades": CHECK_NULL_PRICE_HAS_NO_TRADES_SQL,
         "check_path_matches_file": CHECK_PATH_MATCHES_FILE_SQL,
+        "second_board_days": SECOND_BOARD_DAYS_SQL,
         "check_one_open_version": CHECK_ONE_OPEN_VERSION_SQL,
         "check_versions_do_not_overlap": CHECK_VERSIONS_DO_NOT_OVERLAP_SQL,
         "check_interval_ordered": CHECK_INTERVAL_ORDERED_SQL,
