@@ -27,6 +27,24 @@ def price_key(exchange="exchange", sec_id="sec_id", trade_date="trade_date"):
     return pipe_key(exchange, sec_id, format_date(trade_date))
 
 
+# Raw history columns the fact is computed from.
+FACT_SOURCE_COLUMNS = ["dt", "board", "SECID", "CURRENCYID", "LEGALCLOSEPRICE", "_extracted_at"]
+
+
+def distinct_rows(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """Exact copies removed, shuffling only ``keep`` and a fingerprint of every other column.
+
+    The fingerprint is a 64-bit hash of each remaining column together with its
+    null flag (so a null never hashes like a value in another position). Rows
+    that differ anywhere stay apart, unless two rows equal on ``keep`` also
+    collide on 64 bits; such rows would give identical output anyway. The
+    shuffle carries a few narrow columns instead of the whole raw row.
+    """
+    rest = [c for c in raw.columns if c not in keep]
+    fingerprint = F.xxhash64(*[x for c in rest for x in (F.col(c), F.col(c).isNull())])
+    return raw.select(*keep, fingerprint.alias("_rest")).dropDuplicates().drop("_rest")
+
+
 def build_fact_rows(
     raw_history: DataFrame,
     raw_splits: DataFrame,
@@ -38,9 +56,9 @@ def build_fact_rows(
     """Fact rows for every history row given (filter the history first for a window).
 
     Exact duplicate rows are removed over all raw columns, so two rows that
-    differ anywhere still give two fact rows.
+    differ anywhere still give two fact rows (see ``distinct_rows``).
     """
-    conformed = conform_prices(raw_history.dropDuplicates(), exchange, currency_map)
+    conformed = conform_prices(distinct_rows(raw_history, FACT_SOURCE_COLUMNS), exchange, currency_map)
     with_factor = attach_factor(
         conformed, split_factor_intervals(raw_splits), broadcast_max_rows=broadcast_max_rows
     )

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.columns import format_utc, null_safe_differs, open_date, open_ts, pipe_key
+from quotemart.functions.joins import bounded_broadcast
 from quotemart.schemas import SNAPSHOT, TRACKED_COLUMNS
 
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT.fields]
@@ -68,7 +69,7 @@ def listing_states(raw_listing: DataFrame, exchange: str, extra: list[str] | Non
     unpartitioned window. ``extra`` raw columns are carried along unchanged.
     """
     load_max = raw_listing.groupBy("_extracted_at").agg(F.max("history_till").alias("_load_max_till"))
-    return raw_listing.join(F.broadcast(load_max), "_extracted_at", "left").select(
+    return raw_listing.join(bounded_broadcast(load_max), "_extracted_at", "left").select(
         *_state_columns(raw_listing, exchange),
         F.when(F.col("history_till") == F.col("_load_max_till"), open_date())
         .otherwise(F.col("history_till"))
@@ -81,7 +82,7 @@ def listing_states(raw_listing: DataFrame, exchange: str, extra: list[str] | Non
 def listing_state(raw_listing: DataFrame, exchange: str, load: _dt.datetime | None = None) -> DataFrame:
     """State rows of one load (default: the latest), repeats kept."""
     if load is None:
-        latest = raw_listing.agg(F.max("_extracted_at").alias("_load"))
+        latest = raw_listing.agg(F.max("_extracted_at").alias("_load"))  # exactly one row
         one = raw_listing.join(F.broadcast(latest), F.col("_extracted_at") == F.col("_load")).drop("_load")
     else:
         one = raw_listing.where(F.col("_extracted_at") == F.lit(load).cast("timestamp"))
@@ -100,6 +101,25 @@ def _differs(cols: list[str], left: str, right: str) -> Column:
     return out
 
 
+# Load nights a replay may number on the driver (one per night for over a century).
+MAX_LOADS = 50_000
+
+
+def numbered_loads(load_times: DataFrame) -> DataFrame:
+    """``load_ts``, its 1-based order ``load_idx`` and the following load's ``next_load_ts``.
+
+    ``load_times`` has one ``extracted_at`` column with one row per load; the
+    list is bounded by the number of load nights and checked against ``MAX_LOADS``.
+    """
+    times = [r[0] for r in load_times.select("extracted_at").limit(MAX_LOADS + 1).collect()]
+    if len(times) > MAX_LOADS:
+        raise ValueError(f"more than {MAX_LOADS} listing loads to replay; replay them in slices")
+    times.sort()
+    rows = [(t, i + 1, times[i + 1] if i + 1 < len(times) else None) for i, t in enumerate(times)]
+    schema = "load_ts timestamp, load_idx int, next_load_ts timestamp"
+    return load_times.sparkSession.createDataFrame(rows, schema)
+
+
 def replay_snapshot(states: DataFrame, tracked: list[str] | None = None) -> DataFrame:
     """Type 2 snapshot from the state rows of many loads (``listing_states``).
 
@@ -113,7 +133,8 @@ def replay_snapshot(states: DataFrame, tracked: list[str] | None = None) -> Data
     tracked = list(TRACKED_COLUMNS if tracked is None else tracked)
     rows = keyed_state(states)
 
-    # Loads: one row per load night, so a global order over them is cheap.
+    # Loads: one row per load night. Their order is numbered on the driver from a
+    # bounded list of load times, so no window runs over an unpartitioned table.
     refused = (
         rows.groupBy("extracted_at", "security_id")
         .count()
@@ -121,13 +142,8 @@ def replay_snapshot(states: DataFrame, tracked: list[str] | None = None) -> Data
         .select("extracted_at")
         .distinct()
     )
-    loads = rows.select("extracted_at").distinct().join(F.broadcast(refused), "extracted_at", "left_anti")
-    in_order = Window.orderBy("extracted_at")
-    loads = loads.select(
-        F.col("extracted_at").alias("load_ts"),
-        F.row_number().over(in_order).alias("load_idx"),
-        F.lead("extracted_at").over(in_order).alias("next_load_ts"),
-    )
+    accepted = rows.select("extracted_at").distinct().join(bounded_broadcast(refused), "extracted_at", "left_anti")
+    loads = numbered_loads(accepted)
     rows = rows.join(F.broadcast(loads), rows["extracted_at"] == loads["load_ts"])
 
     by_security = Window.partitionBy("security_id").orderBy("load_idx")

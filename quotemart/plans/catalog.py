@@ -23,7 +23,7 @@ from quotemart.operators.fact import build_fact_rows
 from quotemart.operators.merge import window_start_frame
 from quotemart.plans import load_jobs
 from quotemart.schemas import FACT_PRICE_DAILY, RAW_HISTORY, RAW_LISTING
-from quotemart.session import work_dir
+from quotemart.session import cut_lineage, work_dir
 from quotemart.sources import pages as page_src
 from quotemart.sources import raw
 
@@ -63,6 +63,16 @@ def staged_history(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_history(raw.read_history(spark, root))
 
 
+def materialized_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact built once and written to the checkpoint folder, for reports that read it several times."""
+    return cut_lineage(price_fact(spark, root))
+
+
+def materialized_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension built once and written to the checkpoint folder."""
+    return cut_lineage(security_dimension(spark, root))
+
+
 # ---------------------------------------------------------------- staging
 
 
@@ -205,22 +215,22 @@ def join_current_security(spark: SparkSession, root: str) -> DataFrame:
 
 def price_as_of(spark: SparkSession, root: str) -> DataFrame:
     """For each lot, the fact row of its opening day or the last earlier one."""
-    return asof.price_as_of(raw.read_lots(spark, root), price_fact(spark, root))
+    return asof.price_as_of(raw.read_lots(spark, root), materialized_fact(spark, root))
 
 
 def lot_quantity(spark: SparkSession, root: str) -> DataFrame:
     """Split-adjusted quantity of every lot on every trade day from its opening."""
-    return portfolio.lot_quantity(raw.read_lots(spark, root), price_fact(spark, root))
+    return portfolio.lot_quantity(raw.read_lots(spark, root), materialized_fact(spark, root))
 
 
 def portfolio_value(spark: SparkSession, root: str) -> DataFrame:
     """Daily market value of each portfolio."""
-    return portfolio.portfolio_value(raw.read_lots(spark, root), price_fact(spark, root))
+    return portfolio.portfolio_value(raw.read_lots(spark, root), materialized_fact(spark, root))
 
 
 def portfolio_holdings_on(spark: SparkSession, root: str) -> DataFrame:
     """Holdings of every portfolio on the default report day."""
-    return portfolio.portfolio_holdings_on(raw.read_lots(spark, root), price_fact(spark, root), HOLDINGS_DAY)
+    return portfolio.portfolio_holdings_on(raw.read_lots(spark, root), materialized_fact(spark, root), HOLDINGS_DAY)
 
 
 def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -231,7 +241,7 @@ def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
 def display_prices(spark: SparkSession, root: str) -> DataFrame:
     """Name and rounded price as the site showed them for each request."""
     return portfolio.display_prices(
-        raw.read_quote_requests(spark, root), security_dimension(spark, root), price_fact(spark, root)
+        raw.read_quote_requests(spark, root), materialized_dimension(spark, root), materialized_fact(spark, root)
     )
 
 
@@ -318,8 +328,8 @@ def null_price_runs(spark: SparkSession, root: str) -> DataFrame:
 def fact_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Every check of the price fact with its status."""
     return quality.fact_quality_gate(
-        price_fact(spark, root),
-        security_dimension(spark, root),
+        materialized_fact(spark, root),
+        materialized_dimension(spark, root),
         raw.read_splits(spark, root),
         staged_history(spark, root),
         EXCHANGE,
@@ -336,7 +346,7 @@ def listing_boards(spark: SparkSession, root: str) -> list[str]:
 def dimension_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Every check of the security dimension with its status."""
     return quality.dimension_quality_gate(
-        security_dimension(spark, root), price_fact(spark, root), EXCHANGE, listing_boards(spark, root)
+        materialized_dimension(spark, root), price_fact(spark, root), EXCHANGE, listing_boards(spark, root)
     )
 
 
