@@ -20,7 +20,7 @@ from quotemart.operators import quality, staging
 from quotemart.operators.contracts import enforce_contract
 from quotemart.operators.fact import FACT_COLUMNS, build_fact_rows
 from quotemart.operators.merge import assert_unique_keys, merge_window, touched_partitions, window_start
-from quotemart.schemas import FACT_PRICE_DAILY
+from quotemart.schemas import FACT_DESCRIPTIONS, FACT_PRICE_DAILY
 from quotemart.session import work_dir
 from quotemart.sources import tables
 
@@ -62,7 +62,12 @@ class FactLayout:
         """
         dynamic = dynamic and tables.is_complete(fact.sparkSession, path)
         tables.write_partitioned(
-            self.with_partition(fact), path, [self.partition_col], ["trade_date", "exchange", "sec_id"], dynamic=dynamic
+            self.with_partition(fact),
+            path,
+            [self.partition_col],
+            ["trade_date", "exchange", "sec_id"],
+            dynamic=dynamic,
+            descriptions=FACT_DESCRIPTIONS,
         )
 
 

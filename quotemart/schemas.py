@@ -208,3 +208,25 @@ TRACKED_COLUMNS = [
 
 # Currency codes the exchange uses that the marts show differently: roubles.
 CURRENCY_MAP = {"SUR": "RUB"}
+
+
+# Descriptions stored with the marts' columns (kept in the Parquet footer's Spark schema).
+FACT_DESCRIPTIONS = {
+    "price_key": "exchange|sec_id|trade_date: the fact's grain",
+    "exchange": "exchange code the history was landed for",
+    "trade_date": "day of the landed file (path day)",
+    "sec_id": "ticker",
+    "board": "board of the landed file",
+    "currency": "currency of the prices; roubles shown as RUB",
+    "close_price": "official close; null when the exchange gave none, never carried forward",
+    "split_cum_factor": "product of after/before over the ticker's splits up to this day, 6 decimals",
+    "extracted_at": "when the loader wrote the source file",
+    "updated_at": "when this row was last written",
+}
+DIM_DESCRIPTIONS = {
+    "security_key": "exchange|sec_id|valid_from: one row per version",
+    "valid_from": "load time that opened the version",
+    "valid_to": "load time that closed it; 9999-12-31 00:00:00 while open",
+    "listing_till_date": "last trade day of a delisted security; 9999-12-31 while listed",
+    "updated_at": "when the dimension was rebuilt",
+}

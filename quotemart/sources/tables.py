@@ -23,6 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def with_descriptions(df: DataFrame, descriptions: dict[str, str] | None) -> DataFrame:
+    """Attach column descriptions as ``comment`` metadata (stored with the Parquet schema)."""
+    for name, text in (descriptions or {}).items():
+        if name in df.columns:
+            df = df.withMetadata(name, {**df.schema[name].metadata, "comment": text})
+    return df
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -30,12 +38,14 @@ def write_partitioned(
     sort_by: list[str] | None = None,
     dynamic: bool = True,
     max_records_per_file: int | None = None,
+    descriptions: dict[str, str] | None = None,
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
 
     ``dynamic=True`` replaces only the partitions present in ``df``;
     ``dynamic=False`` replaces the whole table.
     """
+    df = with_descriptions(df, descriptions)
     out = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *(sort_by or []))
     writer = out.write.mode("overwrite").partitionBy(*partition_by)
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
@@ -59,8 +69,10 @@ def write_mart(
     path: str,
     partition_by: list[str] | None = None,
     cluster_by: list[str] | None = None,
+    descriptions: dict[str, str] | None = None,
 ) -> None:
-    """Materialise a mart in full (static overwrite of the whole table)."""
+    """Materialise a mart in full (static overwrite of the whole table), with column descriptions."""
+    df = with_descriptions(df, descriptions)
     if partition_by:
         write_partitioned(df, path, partition_by, cluster_by, dynamic=False)
     else:
