@@ -169,6 +169,10 @@ def refresh_window(
 
     updates = build_fact_rows(staging.reload_window(raw_history, "dt", start), raw_splits, exchange, run_ts)
     updates = enforce_contract(updates, FACT_PRICE_DAILY, stored.select(*FACT_COLUMNS).schema)
+    # The window's new rows are computed once and staged; the checks and the merge read the staged copy.
+    work = work_dir(spark, "fact-window")
+    updates.write.mode("errorifexists").parquet(f"{work}/updates")
+    updates = spark.read.schema(FACT_PRICE_DAILY).parquet(f"{work}/updates")
     assert_unique_keys(updates, "price_key")
     updates = layout.with_partition(updates)
     touched = touched_partitions(updates, layout.partition_col)
@@ -176,9 +180,8 @@ def refresh_window(
         return FactRun(fact_path, start, skipped=True, note="no history rows in the window")
     merged = merge_window(stored, updates, touched, partition_col=layout.partition_col)
 
-    staging_path = f"{work_dir(spark, 'fact-window')}/merged"
-    merged.write.mode("errorifexists").parquet(staging_path)
-    staged = spark.read.schema(FACT_PRICE_DAILY).parquet(staging_path)
+    merged.write.mode("errorifexists").parquet(f"{work}/merged")
+    staged = spark.read.schema(FACT_PRICE_DAILY).parquet(f"{work}/merged")
     layout.write(staged, fact_path, dynamic=True)
 
     refreshed = read_fact(spark, fact_path, layout)
