@@ -1,6 +1,6 @@
 """Join helpers: a broadcast only behind a proven row bound.
 
-A side is broadcast only after counting it: small reference data (splits,
+A side is broadcast only after counting it: small lookup data (splits,
 per-ticker summaries, open versions) is shipped to every executor, and the same
 join falls back to a shuffled join on its equality keys when the side grows past
 the bound. Adaptive execution splits skewed partitions of that shuffled join.

@@ -2,7 +2,7 @@
 
 Every check is a function that returns its violating rows, so an empty result
 means the check passed. Row checks on one table are single filters or
-aggregates with map-side combining; reference data (splits, open versions) is
+aggregates with map-side combining; small lookup data (splits, open versions) is
 joined by bounded broadcast. The gates count violations per check and decide
 pass, warn or error.
 """

@@ -743,7 +743,7 @@ FROM grouped
 )
 
 
-def reference_sql() -> dict[str, str]:
+def plain_sql() -> dict[str, str]:
     """Query name -> SQL text for every query whose result SQL can state."""
     return {
         "stage_history": STAGE_HISTORY_SQL,

@@ -59,8 +59,8 @@ def write_daily(df: DataFrame, root: str) -> None:
     write_partitioned(df, root, ["market", "board", "dt"], ["SECID"], dynamic=True)
 
 
-def write_reference(df: DataFrame, root: str, partition_by: list[str]) -> None:
-    """Replace whole reference partitions at once (a board's listing, an engine's splits)."""
+def replace_partitions(df: DataFrame, root: str, partition_by: list[str]) -> None:
+    """Replace whole partitions at once (a board's listing, an engine's splits)."""
     write_partitioned(df, root, partition_by, dynamic=True)
 
 

@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB and comparing results with Spark's."""
+"""Running plain SQL in DuckDB and comparing results with Spark's."""
 
 from __future__ import annotations
 

@@ -8,9 +8,9 @@ import pytest
 from oracle import duck, rows_equal
 
 from quotemart.plans import catalog, load_jobs
-from quotemart.plans.reference_sql import reference_sql
+from quotemart.plans.plain_sql import plain_sql
 
-SQL = reference_sql()
+SQL = plain_sql()
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,7 @@ def connections(data_dir):
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_equals_reference_sql(spark, data_dir, connections, sample, name):
+def test_query_equals_plain_sql(spark, data_dir, connections, sample, name):
     folder = os.path.join(data_dir, sample)
     query = getattr(catalog, name)
     if sample == "odd" and name == "load_listing_pages":
