@@ -269,6 +269,43 @@ def version_changes(dim: DataFrame, tracked: list[str] | None = None) -> DataFra
     )
 
 
+def listing_churn(dim: DataFrame) -> DataFrame:
+    """Per load time: securities that appeared, changed, came back or vanished.
+
+    A version with no previous one is new; one that starts where the previous
+    ended is a change; one that starts after a gap is a return. A closed version
+    not followed by a touching one marks a vanish at its end. The windows are per
+    security, bounded by its number of versions.
+    """
+    w = _next_version()
+    prev_to = F.lag("valid_to").over(w)
+    next_from = F.lead("valid_from").over(w)
+    kinds = dim.select(
+        F.col("valid_from").alias("_start"),
+        F.when(prev_to.isNull(), "new").when(prev_to == F.col("valid_from"), "changed").otherwise("returned").alias("_kind"),
+        F.when((F.col("valid_to") != open_ts()) & (next_from.isNull() | (next_from > F.col("valid_to"))), F.col("valid_to")).alias(
+            "_vanished_at"
+        ),
+    )
+    events = kinds.select(
+        F.explode(
+            F.filter(
+                F.array(
+                    F.struct(F.col("_start").alias("load_ts"), F.col("_kind").alias("kind")),
+                    F.when(
+                        F.col("_vanished_at").isNotNull(),
+                        F.struct(F.col("_vanished_at").alias("load_ts"), F.lit("vanished").alias("kind")),
+                    ),
+                ),
+                lambda e: e.isNotNull(),
+            )
+        ).alias("e")
+    )
+    return events.groupBy(F.col("e.load_ts").alias("load_ts")).agg(
+        *[F.count_if(F.col("e.kind") == k).alias(k) for k in ("new", "changed", "returned", "vanished")]
+    )
+
+
 # ---------------------------------------------------------------- summaries
 
 

@@ -321,6 +321,11 @@ def version_changes(spark: SparkSession, root: str) -> DataFrame:
     return quality.version_changes(security_dimension(spark, root))
 
 
+def listing_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing load: securities new, changed, returned and vanished."""
+    return quality.listing_churn(security_dimension(spark, root))
+
+
 def null_price_runs(spark: SparkSession, root: str) -> DataFrame:
     return quality.null_price_runs(price_fact(spark, root))
 

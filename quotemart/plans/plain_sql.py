@@ -468,6 +468,27 @@ WINDOW w AS (PARTITION BY exchange, sec_id ORDER BY valid_from)
 QUALIFY lag(valid_from) OVER w IS NOT NULL
 """
 
+LISTING_CHURN_SQL = _with(
+    *DIM_CTES,
+    f"""marked AS (
+  SELECT valid_from, valid_to,
+         lag(valid_to) OVER w AS prev_to, lead(valid_from) OVER w AS next_from
+  FROM dim WINDOW w AS (PARTITION BY exchange, sec_id ORDER BY valid_from)
+)""",
+    f"""events AS (
+  SELECT valid_from AS load_ts,
+         CASE WHEN prev_to IS NULL THEN 'new' WHEN prev_to = valid_from THEN 'changed' ELSE 'returned' END AS kind
+  FROM marked
+  UNION ALL
+  SELECT valid_to, 'vanished' FROM marked
+  WHERE valid_to <> {OPEN_TS} AND (next_from IS NULL OR next_from > valid_to)
+)""",
+) + """
+SELECT load_ts, count(*) FILTER (WHERE kind = 'new') AS new, count(*) FILTER (WHERE kind = 'changed') AS changed,
+       count(*) FILTER (WHERE kind = 'returned') AS returned, count(*) FILTER (WHERE kind = 'vanished') AS vanished
+FROM events GROUP BY load_ts
+"""
+
 NULL_PRICE_RUNS_SQL = _with(
     *FACT_CTES,
     """days AS (
@@ -787,6 +808,7 @@ def plain_sql() -> dict[str, str]:
         "check_fact_coverage": CHECK_FACT_COVERAGE_SQL,
         "version_gaps": VERSION_GAPS_SQL,
         "version_changes": VERSION_CHANGES_SQL,
+        "listing_churn": LISTING_CHURN_SQL,
         "null_price_runs": NULL_PRICE_RUNS_SQL,
         "fact_quality_gate": FACT_QUALITY_GATE_SQL,
         "dimension_quality_gate": DIMENSION_QUALITY_GATE_SQL,

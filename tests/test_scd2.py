@@ -72,6 +72,12 @@ def test_vanish_and_return_leaves_a_gap(spark):
     assert quality.check_versions_do_not_overlap(dim).count() == 0
     changes = {r.security_key: r.changed for r in quality.version_changes(dim).collect()}
     assert list(changes.values()) == [[]]
+    churn = {r.load_ts: (r.new, r.changed, r.returned, r.vanished) for r in quality.listing_churn(dim).collect()}
+    assert churn == {
+        _dt.datetime(2026, 9, 1, 0, 5): (2, 0, 0, 0),
+        _dt.datetime(2026, 9, 8, 0, 5): (0, 0, 0, 1),
+        _dt.datetime(2026, 9, 15, 0, 5): (0, 0, 1, 0),
+    }
 
 
 def test_load_with_a_security_twice_is_refused(spark):
