@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from quotemart.operators import quality, staging
 from quotemart.operators.contracts import enforce_contract
 from quotemart.operators.fact import FACT_COLUMNS, build_fact_rows
-from quotemart.operators.merge import assert_unique_keys, merge_window, touched_partitions, window_start
+from quotemart.operators.merge import assert_unique_keys, merge_window, touched_partitions
 from quotemart.schemas import FACT_DESCRIPTIONS, FACT_PRICE_DAILY
 from quotemart.session import work_dir
 from quotemart.sources import tables
@@ -99,6 +99,29 @@ def read_fact(spark: SparkSession, path: str, layout: FactLayout = DAILY) -> Dat
     return None if stored is None else stored.select(*FACT_COLUMNS)
 
 
+def stored_last_day(spark: SparkSession, path: str, layout: FactLayout = DAILY) -> _dt.date | None:
+    """Latest trade day of the stored fact, from its partition folders.
+
+    The newest partition is found by listing folder names, so no data file is
+    opened; with a grain coarser than a day only that partition is read.
+    """
+    prefix = f"{layout.partition_col}="
+    values = []
+    for name in tables.list_dirs(spark, path):
+        if name.startswith(prefix):
+            try:
+                values.append(_dt.date.fromisoformat(name[len(prefix):]))
+            except ValueError:
+                continue
+    if not values:
+        return None
+    newest = max(values)
+    if layout.grain == "day":
+        return newest
+    part = spark.read.schema(layout.stored_schema).parquet(path).where(F.col(layout.partition_col) == F.lit(newest))
+    return part.agg(F.max("trade_date")).first()[0]
+
+
 def _gate(
     fact: DataFrame,
     dim: DataFrame | None,
@@ -161,7 +184,9 @@ def refresh_window(
     be replayed from there) and then replace exactly the touched days.
     """
     stored = read_stored(spark, fact_path, layout)
-    start = window_start(stored, start, window_days)
+    if start is None and stored is not None:
+        last = stored_last_day(spark, fact_path, layout)
+        start = None if last is None else last - _dt.timedelta(days=window_days)
     if stored is None or start is None:
         run = full_build(spark, raw_history, raw_splits, fact_path, exchange, run_ts, dim, raise_on_error, layout)
         run.note = "store was empty: full build"

@@ -42,6 +42,7 @@ def test_incremental_equals_full_and_rerun_changes_only_updated_at(spark, inputs
     after = fact_jobs.read_fact(spark, full, MONTHLY)
     assert _rows(after) == before_rows
     assert run.window_start == last_day - _dt.timedelta(days=7)
+    assert fact_jobs.stored_last_day(spark, full, MONTHLY) == last_day
     touched = after.where(F.col("trade_date") >= F.lit(run.window_start))
     assert touched.where(F.col("updated_at") != F.lit(RUN2)).count() == 0
     assert after.where(F.col("trade_date") < F.lit(run.window_start)).where(F.col("updated_at") != F.lit(RUN1)).count() == 0

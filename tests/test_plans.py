@@ -37,6 +37,7 @@ def test_window_read_of_the_store_prunes_partitions(spark, data_dir):
     stored = fact_jobs.read_fact(spark, path)
     plan = _plan(staging.reload_window(stored, "trade_date", _dt.date(2026, 9, 20)))
     assert "PartitionFilters: [isnotnull(trade_date" in plan and "2026-09-20" in plan
+    assert fact_jobs.stored_last_day(spark, path) == hist.agg(F.max("dt")).first()[0]
 
 
 def test_listing_state_uses_no_unpartitioned_window(spark, data_dir):
