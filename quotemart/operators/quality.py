@@ -343,22 +343,31 @@ def approx_grain_proof(df: DataFrame, key: str = "price_key", rsd: float = 0.01)
 
 
 def build_parity(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Row counts and exact measure sums of two builds of the fact, side by side."""
+    """Row counts and exact measure sums of two builds of the fact, side by side.
 
-    def side(df: DataFrame, prefix: str) -> DataFrame:
-        return df.agg(
-            F.count(F.lit(1)).alias(f"{prefix}_rows"),
-            exact_sum_double("close_price").alias(f"{prefix}_close_sum"),
-            exact_sum_double("split_cum_factor").alias(f"{prefix}_factor_sum"),
-        )
+    One aggregate over both builds tagged by side; sums are exact decimals.
+    """
+    tagged = left.select(F.lit("l").alias("_side"), "close_price", "split_cum_factor").unionByName(
+        right.select(F.lit("r").alias("_side"), "close_price", "split_cum_factor")
+    )
 
-    both = side(left, "left").crossJoin(side(right, "right"))
+    def on(side: str, col: str) -> Column:
+        return F.when(F.col("_side") == side, F.col(col))
+
+    sums = tagged.agg(
+        F.count_if(F.col("_side") == "l").alias("left_rows"),
+        F.count_if(F.col("_side") == "r").alias("right_rows"),
+        exact_sum_double(on("l", "close_price")).alias("left_close_sum"),
+        exact_sum_double(on("r", "close_price")).alias("right_close_sum"),
+        exact_sum_double(on("l", "split_cum_factor")).alias("left_factor_sum"),
+        exact_sum_double(on("r", "split_cum_factor")).alias("right_factor_sum"),
+    )
     eq = (
         (F.col("left_rows") == F.col("right_rows"))
         & F.col("left_close_sum").eqNullSafe(F.col("right_close_sum"))
         & F.col("left_factor_sum").eqNullSafe(F.col("right_factor_sum"))
     )
-    return both.select(
+    return sums.select(
         "left_rows",
         "right_rows",
         "left_close_sum",
@@ -370,16 +379,17 @@ def build_parity(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def reconcile_counts(fact: DataFrame, staged_history: DataFrame) -> DataFrame:
-    """Fact and staged history must agree on rows and null official prices."""
-    f = fact.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count_if(F.col("close_price").isNull()).alias("fact_null_prices"),
+    """Fact and staged history must agree on rows and null official prices (one aggregate over both)."""
+    tagged = fact.select(F.lit("f").alias("_side"), F.col("close_price").isNull().alias("_null")).unionByName(
+        staged_history.select(F.lit("h").alias("_side"), F.col("legal_close_price").isNull().alias("_null"))
     )
-    h = staged_history.agg(
-        F.count(F.lit(1)).alias("history_rows"),
-        F.count_if(F.col("legal_close_price").isNull()).alias("history_null_prices"),
+    counts = tagged.agg(
+        F.count_if(F.col("_side") == "f").alias("fact_rows"),
+        F.count_if(F.col("_side") == "h").alias("history_rows"),
+        F.count_if((F.col("_side") == "f") & F.col("_null")).alias("fact_null_prices"),
+        F.count_if((F.col("_side") == "h") & F.col("_null")).alias("history_null_prices"),
     )
-    return f.crossJoin(h).select(
+    return counts.select(
         "fact_rows",
         "history_rows",
         "fact_null_prices",
@@ -392,28 +402,33 @@ def reconcile_counts(fact: DataFrame, staged_history: DataFrame) -> DataFrame:
 
 
 def snapshot_parity(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Versions and open versions of two snapshots, and version ids present in only one."""
+    """Versions and open versions of two snapshots, and version ids present in only one.
 
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(
-            F.count(F.lit(1)).alias(f"versions_{name}"),
-            F.count_if(_is_open()).alias(f"open_{name}"),
-        )
-
-    ids_b = before.select("version_id").distinct()
-    ids_a = after.select("version_id").distinct()
-    changed = (
-        ids_b.join(ids_a, "version_id", "left_anti")
-        .unionByName(ids_a.join(ids_b, "version_id", "left_anti"))
-        .agg(F.count(F.lit(1)).alias("changed_keys"))
+    Both snapshots are tagged and unioned; one shuffle on the version id counts
+    each id on either side, and a final aggregate sums the counts.
+    """
+    tagged = before.select(F.lit("b").alias("_side"), "version_id", _is_open().alias("_open")).unionByName(
+        after.select(F.lit("a").alias("_side"), "version_id", _is_open().alias("_open"))
+    )
+    per_id = tagged.groupBy("version_id").agg(
+        F.count_if(F.col("_side") == "b").alias("nb"),
+        F.count_if(F.col("_side") == "a").alias("na"),
+        F.count_if((F.col("_side") == "b") & F.col("_open")).alias("ob"),
+        F.count_if((F.col("_side") == "a") & F.col("_open")).alias("oa"),
+    )
+    totals = per_id.agg(
+        F.coalesce(F.sum("nb"), F.lit(0)).cast("long").alias("versions_before"),
+        F.coalesce(F.sum("na"), F.lit(0)).cast("long").alias("versions_after"),
+        F.coalesce(F.sum("ob"), F.lit(0)).cast("long").alias("open_before"),
+        F.coalesce(F.sum("oa"), F.lit(0)).cast("long").alias("open_after"),
+        F.count_if((F.col("nb") > 0) != (F.col("na") > 0)).alias("changed_keys"),
     )
-    both = side(before, "before").crossJoin(side(after, "after")).crossJoin(changed)
     same = (
         (F.col("versions_before") == F.col("versions_after"))
         & (F.col("open_before") == F.col("open_after"))
         & (F.col("changed_keys") == 0)
     )
-    return both.select(
+    return totals.select(
         "versions_before", "versions_after", "open_before", "open_after", "changed_keys", same.alias("same")
     )
 
@@ -431,18 +446,23 @@ def open_version_summary(dim: DataFrame) -> DataFrame:
 def listed_vs_traded(dim: DataFrame, staged_history: DataFrame) -> DataFrame:
     """Listed open versions against history rows on the last trade day.
 
-    The last day is a one-row aggregate joined by broadcast; the history scan is
-    then a filter on ``dt`` that prunes to that day's partitions.
+    The last day is a one-row aggregate joined back by broadcast on ``dt`` (an
+    equi-join, which prunes the history scan to that day's partitions); the two
+    counts come from one aggregate over the tagged rows.
     """
     last = staged_history.agg(F.max("dt").alias("last_day"))
-    traded = (
-        staged_history.join(F.broadcast(last), F.col("dt") == F.col("last_day"))
-        .agg(F.count(F.lit(1)).alias("traded_rows"))
+    traded = staged_history.join(F.broadcast(last), F.col("dt") == F.col("last_day")).select(
+        F.lit("t").alias("_side"), "last_day"
+    )
+    listed = dim.where(_is_open() & (F.col("listing_till_date") == open_date())).select(
+        F.lit("l").alias("_side"), F.lit(None).cast("date").alias("last_day")
     )
-    listed = dim.agg(F.count_if(_is_open() & (F.col("listing_till_date") == open_date())).alias("listed"))
-    return last.crossJoin(listed).crossJoin(traded).select(
-        "last_day", "listed", "traded_rows", (F.col("listed") == F.col("traded_rows")).alias("agree")
+    counts = traded.unionByName(listed).agg(
+        F.max("last_day").alias("last_day"),
+        F.count_if(F.col("_side") == "l").alias("listed"),
+        F.count_if(F.col("_side") == "t").alias("traded_rows"),
     )
+    return counts.select("last_day", "listed", "traded_rows", (F.col("listed") == F.col("traded_rows")).alias("agree"))
 
 
 def freshness(raw_history: DataFrame, raw_listing: DataFrame, raw_splits: DataFrame) -> DataFrame:
