@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.columns import format_utc, null_safe_differs, open_date, open_ts, pipe_key
-from quotemart.functions.joins import bounded_broadcast
 from quotemart.schemas import SNAPSHOT, TRACKED_COLUMNS
 
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT.fields]
@@ -42,6 +41,10 @@ STATE_COLUMNS = [
 ]
 
 
+# Load nights handled in one pass (one per night for over a century).
+MAX_LOADS = 50_000
+
+
 class LoadRefused(ValueError):
     """A listing load that must not be applied: empty, or a security given twice."""
 
@@ -59,17 +62,30 @@ def _state_columns(raw_listing: DataFrame, exchange: str) -> list[Column]:
     ]
 
 
+def load_maxima(raw_listing: DataFrame) -> DataFrame:
+    """One row per load: its time and the maximum last trade date over the whole load.
+
+    Loads are load nights, so the list is collected once (checked against
+    ``MAX_LOADS``) and joined back by broadcast instead of an unpartitioned
+    window or a repeated aggregate.
+    """
+    rows = raw_listing.groupBy("_extracted_at").agg(F.max("history_till").alias("_load_max_till"))
+    got = rows.limit(MAX_LOADS + 1).collect()
+    if len(got) > MAX_LOADS:
+        raise ValueError(f"more than {MAX_LOADS} listing loads; process them in slices")
+    schema = "_extracted_at timestamp, _load_max_till date"
+    return raw_listing.sparkSession.createDataFrame([tuple(r) for r in got], schema)
+
+
 def listing_states(raw_listing: DataFrame, exchange: str, extra: list[str] | None = None) -> DataFrame:
     """State rows of every load, with a listed security's moving last date set to 9999-12-31.
 
     A load's last trade date equal to the maximum over the *whole* load (all
     boards) means "still listed": mapping it to the sentinel keeps a date that
-    moves every night from opening a version every night. The per-load maximum
-    is one row per load night, joined back by broadcast instead of an
-    unpartitioned window. ``extra`` raw columns are carried along unchanged.
+    moves every night from opening a version every night. ``extra`` raw columns
+    are carried along unchanged.
     """
-    load_max = raw_listing.groupBy("_extracted_at").agg(F.max("history_till").alias("_load_max_till"))
-    return raw_listing.join(bounded_broadcast(load_max), "_extracted_at", "left").select(
+    return raw_listing.join(F.broadcast(load_maxima(raw_listing)), "_extracted_at", "left").select(
         *_state_columns(raw_listing, exchange),
         F.when(F.col("history_till") == F.col("_load_max_till"), open_date())
         .otherwise(F.col("history_till"))
@@ -101,23 +117,24 @@ def _differs(cols: list[str], left: str, right: str) -> Column:
     return out
 
 
-# Load nights a replay may number on the driver (one per night for over a century).
-MAX_LOADS = 50_000
-
-
-def numbered_loads(load_times: DataFrame) -> DataFrame:
-    """``load_ts``, its 1-based order ``load_idx`` and the following load's ``next_load_ts``.
+def numbered_loads(rows: DataFrame) -> DataFrame:
+    """Accepted loads of distinct state rows: ``load_ts``, order ``load_idx``, following ``next_load_ts``.
 
-    ``load_times`` has one ``extracted_at`` column with one row per load; the
-    list is bounded by the number of load nights and checked against ``MAX_LOADS``.
+    A load that gives one security two different states is refused. One
+    aggregate per load night (bounded by ``MAX_LOADS``) is collected; the
+    numbering happens on that short list, so no window runs over an
+    unpartitioned table.
     """
-    times = [r[0] for r in load_times.select("extracted_at").limit(MAX_LOADS + 1).collect()]
-    if len(times) > MAX_LOADS:
+    per_load = rows.groupBy("extracted_at").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("security_id").alias("keys")
+    )
+    got = per_load.limit(MAX_LOADS + 1).collect()
+    if len(got) > MAX_LOADS:
         raise ValueError(f"more than {MAX_LOADS} listing loads to replay; replay them in slices")
-    times.sort()
-    rows = [(t, i + 1, times[i + 1] if i + 1 < len(times) else None) for i, t in enumerate(times)]
+    times = sorted(r["extracted_at"] for r in got if r["n"] == r["keys"])
+    numbered = [(t, i + 1, times[i + 1] if i + 1 < len(times) else None) for i, t in enumerate(times)]
     schema = "load_ts timestamp, load_idx int, next_load_ts timestamp"
-    return load_times.sparkSession.createDataFrame(rows, schema)
+    return rows.sparkSession.createDataFrame(numbered, schema)
 
 
 def replay_snapshot(states: DataFrame, tracked: list[str] | None = None) -> DataFrame:
@@ -133,17 +150,7 @@ def replay_snapshot(states: DataFrame, tracked: list[str] | None = None) -> Data
     tracked = list(TRACKED_COLUMNS if tracked is None else tracked)
     rows = keyed_state(states)
 
-    # Loads: one row per load night. Their order is numbered on the driver from a
-    # bounded list of load times, so no window runs over an unpartitioned table.
-    refused = (
-        rows.groupBy("extracted_at", "security_id")
-        .count()
-        .where(F.col("count") > 1)
-        .select("extracted_at")
-        .distinct()
-    )
-    accepted = rows.select("extracted_at").distinct().join(bounded_broadcast(refused), "extracted_at", "left_anti")
-    loads = numbered_loads(accepted)
+    loads = numbered_loads(rows)
     rows = rows.join(F.broadcast(loads), rows["extracted_at"] == loads["load_ts"])
 
     by_security = Window.partitionBy("security_id").orderBy("load_idx")
