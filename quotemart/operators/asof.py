@@ -13,7 +13,8 @@ Two kinds of temporal join occur:
   calendar that maps every calendar date inside the ticker's span to its as-of
   trade day; a lookup then becomes an equi-join on exchange, ticker and date.
   Dates after a ticker's last day are clamped to that day through a one-row-per
-  -ticker span table.
+  -ticker span table (broadcast at run time when adaptive execution measures
+  it small).
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.columns import open_ts
-from quotemart.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from quotemart.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast, measured_side
 from quotemart.operators.fact import latest_row_per_day
 
 TICKER = ["exchange", "sec_id"]
@@ -148,14 +149,13 @@ def asof_lookup(
     days: DataFrame,
     date_col: str,
     carry: list[str],
-    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Backward as-of join: for each query row, the day row on ``date_col`` or the last before it.
 
     Adds ``price_date`` and the ``carry`` columns (all null when the ticker has no
     day on or before the date). ``queries`` must carry ``exchange`` and ``sec_id``.
     """
-    spans = bounded_broadcast(ticker_spans(days), broadcast_max_rows)
+    spans = measured_side(ticker_spans(days))
     clamped = queries.join(spans, TICKER, "left").withColumn(
         "_lookup",
         F.when(F.col(date_col) >= F.col("_first_day"), F.least(F.col(date_col), F.col("_last_day"))),

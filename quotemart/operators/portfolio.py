@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.columns import exact_sum_double, round_to_places
-from quotemart.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from quotemart.functions.joins import measured_side
 from quotemart.operators.asof import TICKER, asof_lookup, fact_days, ticker_spans, version_at
 from quotemart.operators.split_factor import attach_factor, split_factor_intervals
 
@@ -34,7 +34,7 @@ def _lots_with_base(lots: DataFrame, days: DataFrame) -> DataFrame:
     return base.withColumnRenamed("split_cum_factor", "base_factor").drop("price_date")
 
 
-def lot_days(lots: DataFrame, fact: DataFrame, broadcast_max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+def lot_days(lots: DataFrame, fact: DataFrame) -> DataFrame:
     """Every lot with every fact day of its ticker from its opening on.
 
     A range join ``d >= opened_on`` on the ticker would compare a hot ticker's
@@ -44,7 +44,7 @@ def lot_days(lots: DataFrame, fact: DataFrame, broadcast_max_rows: int | None =
     """
     days = fact_days(fact)
     based = _lots_with_base(lots, days)
-    spans = bounded_broadcast(ticker_spans(days), broadcast_max_rows)
+    spans = measured_side(ticker_spans(days))
     lot_months = based.join(spans, TICKER, "inner").where(F.col("opened_on") <= F.col("_last_day")).select(
         *based.columns,
         F.explode(
@@ -86,7 +86,7 @@ def portfolio_holdings_on(lots: DataFrame, fact: DataFrame, day: _dt.date) -> Da
     """Holdings of every portfolio on ``day``: split-adjusted quantity and value per security.
 
     The price as of one day is a single aggregate per ticker (one row each),
-    broadcast to the lots when within the bound.
+    broadcast to the lots at run time when adaptive execution measures it small.
     """
     d = F.lit(day).cast("date")
     days = fact_days(fact)
@@ -95,7 +95,7 @@ def portfolio_holdings_on(lots: DataFrame, fact: DataFrame, day: _dt.date) -> Da
     latest = days.where(F.col("trade_date") <= d).groupBy(*TICKER).agg(
         F.max_by(F.struct("trade_date", "close_price", "split_cum_factor"), F.col("trade_date")).alias("_p")
     )
-    latest = bounded_broadcast(
+    latest = measured_side(
         latest.select(
             *TICKER,
             F.col("_p.trade_date").alias("price_date"),
@@ -126,14 +126,15 @@ def portfolio_holdings_on(lots: DataFrame, fact: DataFrame, day: _dt.date) -> Da
 def adjusted_prices(fact: DataFrame, raw_splits: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
     """Official closes restated in the share units of ``as_of`` (default: the last fact day).
 
-    ``K_now`` is one factor per ticker, joined by broadcast; nothing is stored.
+    ``K_now`` is one factor per ticker (broadcast at run time when measured
+    small); nothing is stored.
     """
     if as_of is None:
         as_of = fact.agg(F.max("trade_date")).first()[0]
     at = F.lit(as_of).cast("date")
     tickers = fact.select("sec_id").where(F.col("sec_id").isNotNull()).distinct().withColumn("_as_of", at)
     k_now = attach_factor(tickers, split_factor_intervals(raw_splits), date_col="_as_of", out_col="_k_now")
-    k_now = bounded_broadcast(k_now.select("sec_id", "_k_now"))
+    k_now = measured_side(k_now.select("sec_id", "_k_now"))
     return (
         fact.where(F.col("trade_date") <= at)
         .join(k_now, "sec_id", "left")
