@@ -164,7 +164,10 @@ def scd2_snapshot_step(spark: SparkSession, root: str) -> DataFrame:
     listing, latest_ts, earlier = _previous_loads_and_latest(spark, root)
     before = scd2.replay_snapshot(scd2.listing_states(earlier, EXCHANGE))
     state = scd2.listing_state(listing, EXCHANGE, latest_ts)
-    return scd2.snapshot_step(before, state, latest_ts)
+    try:
+        return scd2.snapshot_step(before, state, latest_ts)
+    except scd2.LoadRefused:
+        return before  # a refused load changes nothing
 
 
 def scd2_add_tracked_column(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +185,10 @@ def dimension_rerun_parity(spark: SparkSession, root: str) -> DataFrame:
     latest_ts = listing.agg(F.max("_extracted_at")).first()[0]
     before = security_snapshot(spark, root)
     state = scd2.listing_state(listing, EXCHANGE, latest_ts)
-    after = scd2.snapshot_step(before, state, latest_ts + _dt.timedelta(days=1))
+    try:
+        after = scd2.snapshot_step(before, state, latest_ts + _dt.timedelta(days=1))
+    except scd2.LoadRefused:
+        after = before  # a refused load changes nothing
     return quality.snapshot_parity(before, after)
 
 

@@ -59,13 +59,17 @@ def nightly_window_start(run_date: _dt.date) -> _dt.date:
 
 
 def load_day(spark: SparkSession, pages_root: str, raw_root: str, run_date: _dt.date, run_ts: _dt.datetime):
-    """Land the history pages of ``run_date`` and every board's listing from fetched pages."""
+    """Land the history pages of ``run_date``, every board's listing and, when fetched, the splits."""
     pages = raw.read_pages(spark, pages_root)
     history = load_jobs.land_history(spark, pages, raw.table_path(raw_root, "trade_history"), run_ts, run_date, run_date)
     listing = load_jobs.land_listing(
         spark, pages.where(F.col("endpoint") == "listing"), raw.table_path(raw_root, "listing_loads"), run_ts
     )
-    return history, listing
+    split_pages = pages.where(F.col("endpoint") == "splits")
+    splits = None
+    if split_pages.limit(1).count():
+        splits = load_jobs.land_splits(spark, split_pages, raw.table_path(raw_root, "splits"), run_ts)
+    return history, listing, splits
 
 
 def current_dimension(spark: SparkSession, wh: Warehouse):

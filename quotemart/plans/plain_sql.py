@@ -222,6 +222,10 @@ SCD2_SNAPSHOT_STEP_SQL = _with(
     "m AS (SELECT max(history_till) AS mx FROM l0)",
     f"src AS (SELECT DISTINCT {_STATE_COLUMNS} FROM l0 l, m WHERE l.SECID IS NOT NULL)",
     f"opened AS (SELECT * FROM prev WHERE valid_to = {OPEN_TS})",
+    """refused_load AS (
+  SELECT 1 FROM src GROUP BY security_id HAVING count(*) > 1
+  UNION ALL SELECT 1 WHERE NOT EXISTS (SELECT 1 FROM src)
+)""",
     """paired AS (
   SELECT o.version_id AS o_id, s.security_id AS s_id, o.*, s.board AS s_board, s.short_name AS s_short_name,
          s.full_name AS s_full_name, s.price_decimals AS s_price_decimals, s.listing_from_date AS s_from,
@@ -234,6 +238,9 @@ SCD2_SNAPSHOT_STEP_SQL = _with(
   FROM opened o FULL OUTER JOIN src s ON o.security_id = s.security_id
 )""",
 ) + f"""
+SELECT * FROM prev WHERE EXISTS (SELECT 1 FROM refused_load)
+UNION ALL
+SELECT * FROM (
 SELECT * FROM prev WHERE valid_to <> {OPEN_TS}
 UNION ALL
 SELECT version_id, security_id, exchange, sec_id, board, short_name, full_name, price_decimals,
@@ -246,6 +253,7 @@ SELECT md5(s_id || '|' || {_utc_text('(SELECT ts FROM latest)')}), s_id, s_excha
        s_full_name, s_price_decimals, s_from, s_till, s_extracted_at, (SELECT ts FROM latest), {OPEN_TS},
        (SELECT ts FROM latest)
 FROM paired WHERE s_id IS NOT NULL AND (o_id IS NULL OR changed)
+) WHERE NOT EXISTS (SELECT 1 FROM refused_load)
 """
 
 SCD2_ADD_TRACKED_COLUMN_SQL = _with(

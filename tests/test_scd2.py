@@ -141,3 +141,29 @@ def test_new_tracked_column_opens_no_version(spark, data_dir):
     latest = listing_df.agg(F.max("_extracted_at")).first()[0]
     nxt = scd2.snapshot_step(added, state, latest + _dt.timedelta(days=1), tracked=scd2.TRACKED_COLUMNS + ["market"])
     assert nxt.count() == added.count()
+
+
+def test_refused_latest_load_leaves_the_snapshot_in_query_and_sql(spark):
+    import duckdb
+    from oracle import rows_equal
+
+    from quotemart.plans import catalog
+    from quotemart.plans.plain_sql import plain_sql
+    from quotemart.session import work_dir
+
+    first = _load("2026-09-01 00:05:00", [_listed("AAA", history_till=d("2026-08-31")), _listed("BBB")])
+    repeated = _load(
+        "2026-09-08 00:05:00",
+        [_listed("AAA", history_till=d("2026-09-07")), _listed("AAA", SHORTNAME="Other", history_till=d("2026-09-07"))],
+    )
+    root = work_dir(spark, "refused")
+    listing(spark, first + repeated).write.parquet(f"{root}/listing_loads.parquet")
+    got = catalog.scd2_snapshot_step(spark, root).collect()
+    assert len(got) == 2 and all(r.valid_from == _dt.datetime(2026, 9, 1, 0, 5) for r in got)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW listing_loads AS SELECT * FROM read_parquet('{root}/listing_loads.parquet/*.parquet')")
+    ok, msg = rows_equal(got, con.execute(plain_sql()["scd2_snapshot_step"]).fetchall())
+    assert ok, msg
+    parity = catalog.dimension_rerun_parity(spark, root).first()
+    assert parity.same
