@@ -56,10 +56,12 @@ def security_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def security_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The security dimension as a lazy plan (every version, with its key and the run time)."""
     return scd2.dim_security(security_snapshot(spark, root), RUN_TS)
 
 
 def staged_history(spark: SparkSession, root: str) -> DataFrame:
+    """Staged trade history as a lazy plan."""
     return staging.stage_history(raw.read_history(spark, root))
 
 
@@ -304,26 +306,32 @@ def second_board_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_one_open_version(spark: SparkSession, root: str) -> DataFrame:
+    """Securities with no open version or several: each must have exactly one."""
     return quality.check_one_open_version(security_dimension(spark, root))
 
 
 def check_versions_do_not_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Versions that end after the next version of the security starts."""
     return quality.check_versions_do_not_overlap(security_dimension(spark, root))
 
 
 def check_interval_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """Versions whose listing starts after it ends."""
     return quality.check_interval_ordered(security_dimension(spark, root))
 
 
 def check_fact_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Fact securities without an open version on exchange and ticker."""
     return quality.check_fact_coverage(price_fact(spark, root), security_dimension(spark, root))
 
 
 def version_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Periods a security was missing from the listing, between a closed version and its return."""
     return quality.version_gaps(security_dimension(spark, root))
 
 
 def version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """For each later version, the tracked columns that changed against the one before."""
     return quality.version_changes(security_dimension(spark, root))
 
 
@@ -333,6 +341,7 @@ def listing_churn(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_price_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of consecutive trade days without an official close, per ticker and board."""
     return quality.null_price_runs(price_fact(spark, root))
 
 
@@ -362,6 +371,7 @@ def dimension_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grain_proof(spark: SparkSession, root: str) -> DataFrame:
+    """Rows against distinct keys for the fact and the dimension: the grain holds when they agree."""
     return quality.grain_proof(
         {
             "fct_price_daily": (price_fact(spark, root), "price_key"),
@@ -371,26 +381,32 @@ def grain_proof(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_grain_proof(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly grain proof of the fact with an approximate distinct count of keys."""
     return quality.approx_grain_proof(price_fact(spark, root))
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Fact against staged history: rows and null official prices must agree."""
     return quality.reconcile_counts(price_fact(spark, root), staged_history(spark, root))
 
 
 def open_version_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Securities, versions, open versions and listed open versions of the dimension."""
     return quality.open_version_summary(security_dimension(spark, root))
 
 
 def listed_vs_traded(spark: SparkSession, root: str) -> DataFrame:
+    """Listed open versions against history rows on the last trade day (tests the listed rule)."""
     return quality.listed_vs_traded(security_dimension(spark, root), staged_history(spark, root))
 
 
 def freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Latest load time and latest business date of each raw table."""
     return quality.freshness(raw.read_history(spark, root), raw.read_listing(spark, root), raw.read_splits(spark, root))
 
 
 def late_history_files(spark: SparkSession, root: str) -> DataFrame:
+    """History files landed after the nightly window had passed their day."""
     return quality.late_history_files(raw.read_history(spark, root))
 
 
