@@ -267,9 +267,11 @@ def add_tracked_column(snapshot: DataFrame, state: DataFrame, column: str) -> Da
     Open versions take the value of their security in ``state``; closed versions
     stay null, since nobody knows what the column held then.
     """
-    values = state.where(F.col("security_id").isNotNull()).select(
-        F.col("security_id").alias("_sid"), F.col(column).alias("_new")
-    ).dropDuplicates(["_sid"])
+    values = (
+        state.where(F.col("security_id").isNotNull())
+        .groupBy(F.col("security_id").alias("_sid"))
+        .agg(F.min(column).alias("_new"))
+    )
     joined = snapshot.join(values, snapshot["security_id"] == values["_sid"], "left")
     return joined.select(
         *[F.col(c) for c in snapshot.columns],
