@@ -42,3 +42,10 @@ def test_fetch_keeps_the_first_successful_answer_of_every_page(spark, data_dir):
             # every failed answer before the first success was retried, then the success was kept
             assert [a.http_status for a in tried] == [r.http_status for r in ordered[: first_ok + 1]]
             assert tried[-1].body == ordered[first_ok].body
+
+
+def test_replayed_fetch_is_stable_between_runs(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    once = sorted(map(tuple, catalog.fetch_exchange_pages(spark, root).collect()), key=repr)
+    again = sorted(map(tuple, catalog.fetch_exchange_pages(spark, root).collect()), key=repr)
+    assert once == again
