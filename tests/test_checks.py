@@ -140,3 +140,24 @@ def test_gates_count_and_decide(spark):
     assert all(r.status == "pass" for r in dim_rep.values())
     dim_rep = {r.check_name: r for r in quality.dimension_quality_gate(dim, fact, "EXM", ["SMAL"]).collect()}
     assert dim_rep["accepted_board"].violations == 1
+
+
+def test_gate_windows_row_checks_but_not_relationships(spark):
+    t1 = _dt.datetime(2026, 9, 1, tzinfo=_dt.timezone.utc)
+    dim = _dim(spark, [dict(sec_id="A", valid_from=t1, valid_to=OPEN)])
+    hist = [
+        {"SECID": "A", "dt": d("2024-01-02"), "CURRENCYID": None},
+        {"SECID": "A", "dt": d("2024-03-02"), "CURRENCYID": None},
+        {"SECID": "GHOST", "dt": d("2024-01-02")},
+    ]
+    raw_hist = history(spark, hist)
+    spl = splits(spark, [])
+    fact = build_fact_rows(raw_hist, spl, "EXM", RUN)
+    staged = staging.stage_history(raw_hist)
+    whole = {r.check_name: r.violations for r in quality.fact_quality_gate(fact, dim, spl, staged, "EXM").collect()}
+    window = {
+        r.check_name: r.violations
+        for r in quality.fact_quality_gate(fact, dim, spl, staged, "EXM", window_start=d("2024-02-01")).collect()
+    }
+    assert whole["not_null_currency"] == 2 and window["not_null_currency"] == 1
+    assert whole["relationships_sec_id"] == window["relationships_sec_id"] == 1
