@@ -34,14 +34,21 @@ from quotemart.session import work_dir
 _PRECEDENCE = ["extracted_at", "board", "close_price", "currency", "split_cum_factor", "updated_at", "exchange", "trade_date", "sec_id"]
 
 
+# Identity a row is upserted on: the parts of the price key. It equals the price key whenever
+# that exists, and still gives a row without a ticker one identity per day, inside its partition.
+_IDENTITY = ["exchange", "sec_id", "trade_date"]
+
+
 def upsert_latest(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Merge fact rows into stored rows: per non-null key the latest row wins; keyless rows once each."""
+    """Merge fact rows into stored rows: per exchange, ticker and day the latest row wins.
+
+    The winner is a deterministic maximum, so merging the same rows again
+    changes nothing; the aggregate combines map-side before its shuffle.
+    """
     both = rows if stored is None else stored.select(*FACT_COLUMNS).unionByName(rows.select(*FACT_COLUMNS))
-    keyed = both.where(F.col("price_key").isNotNull())
-    best = keyed.groupBy("price_key").agg(F.max(F.struct(*_PRECEDENCE)).alias("_b"))
-    winners = best.select("price_key", *[F.col(f"_b.{c}").alias(c) for c in _PRECEDENCE]).select(*FACT_COLUMNS)
-    keyless = both.where(F.col("price_key").isNull()).dropDuplicates()
-    return winners.unionByName(keyless)
+    rest = [c for c in _PRECEDENCE if c not in _IDENTITY] + ["price_key"]
+    best = both.groupBy(*_IDENTITY).agg(F.max(F.struct(*rest)).alias("_b"))
+    return best.select(*_IDENTITY, *[F.col(f"_b.{c}").alias(c) for c in rest]).select(*FACT_COLUMNS)
 
 
 def apply_batch(
