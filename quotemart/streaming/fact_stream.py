@@ -2,14 +2,15 @@
 
 History files are read as a file stream with the declared raw schema (unknown
 columns are dropped). Every micro-batch is turned into fact rows exactly as in
-the batch build and upserted on ``price_key`` into the stored fact:
+the batch build and upserted on the price key (exchange, ticker and day) into
+the stored fact:
 
-* the stored rows of the days a batch touches are read (partition pruning),
+* the stored rows of the partitions a batch touches are read (partition pruning),
 * batch and stored rows are merged keeping, per key, the row with the latest
   ``extracted_at`` (a deterministic maximum, so replaying a batch gives the same
   result and exact copies change nothing),
-* the merged days are staged in a fresh folder and then replace exactly those
-  day partitions of the store.
+* the merged partitions are staged in a fresh folder and then replace exactly
+  those partitions of the store.
 
 The stream's checkpoint records which files were processed, and the merge is
 idempotent, so a stop and restart at any point neither loses nor double counts
