@@ -105,21 +105,58 @@ def stored_last_day(spark: SparkSession, path: str, layout: FactLayout = DAILY)
     The newest partition is found by listing folder names, so no data file is
     opened; with a grain coarser than a day only that partition is read.
     """
+    values = partition_values(spark, path, layout)
+    if not values:
+        return None
+    newest = max(values)
+    if layout.grain == "day":
+        return newest
+    return read_partitions(spark, path, layout, [newest]).agg(F.max("trade_date")).first()[0]
+
+
+def partition_values(spark: SparkSession, path: str, layout: FactLayout = DAILY) -> list[_dt.date]:
+    """Partition values present in the store, from one listing of its top folder."""
     prefix = f"{layout.partition_col}="
-    values = []
+    out = []
     for name in tables.list_dirs(spark, path):
         if name.startswith(prefix):
             try:
-                values.append(_dt.date.fromisoformat(name[len(prefix):]))
+                out.append(_dt.date.fromisoformat(name[len(prefix):]))
             except ValueError:
                 continue
+    return out
+
+
+def read_partitions(spark: SparkSession, path: str, layout: FactLayout, values: list) -> DataFrame:
+    """The stored rows of the given partitions only; nothing else in the store is listed.
+
+    Missing partitions (days the store does not have yet) are skipped.
+    """
+    existing = set(partition_values(spark, path, layout))
+    wanted = sorted({v for v in values if v in existing})
+    if not wanted:
+        return spark.createDataFrame([], layout.stored_schema).select(*FACT_COLUMNS, *_extra(layout))
+    paths = [f"{path.rstrip('/')}/{layout.partition_col}={v.isoformat()}" for v in wanted]
+    df = spark.read.schema(layout.stored_schema).option("basePath", path).parquet(*paths)
+    return df.select(*FACT_COLUMNS, *_extra(layout))
+
+
+def _extra(layout: FactLayout) -> list[str]:
+    return [layout.partition_col] if layout.grain != "day" else []
+
+
+def stored_fact_schema(spark: SparkSession, path: str, layout: FactLayout = DAILY) -> T.StructType | None:
+    """Schema of the stored fact read from its newest partition folder (data columns plus the day)."""
+    values = partition_values(spark, path, layout)
     if not values:
         return None
-    newest = max(values)
-    if layout.grain == "day":
-        return newest
-    part = spark.read.schema(layout.stored_schema).parquet(path).where(F.col(layout.partition_col) == F.lit(newest))
-    return part.agg(F.max("trade_date")).first()[0]
+    newest = f"{path.rstrip('/')}/{layout.partition_col}={max(values).isoformat()}"
+    data = spark.read.parquet(newest).schema
+    fields = [f for f in data.fields if f.name != "trade_month"]
+    if "trade_date" not in data.names:
+        fields.append(T.StructField("trade_date", T.DateType()))
+    by_name = {f.name: f for f in fields}
+    return T.StructType([by_name[c] for c in FACT_COLUMNS if c in by_name] + [f for f in fields if f.name not in FACT_COLUMNS])
 
 
 def _gate(
@@ -154,11 +191,12 @@ def full_build(
 ) -> FactRun:
     """Rebuild the whole fact: partitioned by trade day (or month), sorted by exchange then ticker."""
     fact = build_fact_rows(raw_history, raw_splits, exchange, run_ts)
-    previous = read_fact(spark, fact_path, layout)
-    fact = enforce_contract(fact, FACT_PRICE_DAILY, None if previous is None else previous.schema)
+    previous = stored_fact_schema(spark, fact_path, layout) if tables.is_complete(spark, fact_path) else None
+    fact = enforce_contract(fact, FACT_PRICE_DAILY, previous)
     layout.write(fact, fact_path, dynamic=False)
-    stored = read_fact(spark, fact_path, layout)
-    report = _gate(stored, dim, raw_splits, raw_history, exchange, None, raise_on_error)
+    report = None
+    if dim is not None:
+        report = _gate(read_fact(spark, fact_path, layout), dim, raw_splits, raw_history, exchange, None, raise_on_error)
     return FactRun(fact_path, None, report)
 
 
@@ -183,17 +221,17 @@ def refresh_window(
     write, the merged partitions are staged in a fresh folder (a failed write can
     be replayed from there) and then replace exactly the touched days.
     """
-    stored = read_stored(spark, fact_path, layout)
-    if start is None and stored is not None:
+    exists = tables.is_complete(spark, fact_path)
+    if start is None and exists:
         last = stored_last_day(spark, fact_path, layout)
         start = None if last is None else last - _dt.timedelta(days=window_days)
-    if stored is None or start is None:
+    if not exists or start is None:
         run = full_build(spark, raw_history, raw_splits, fact_path, exchange, run_ts, dim, raise_on_error, layout)
         run.note = "store was empty: full build"
         return run
 
     updates = build_fact_rows(staging.reload_window(raw_history, "dt", start), raw_splits, exchange, run_ts)
-    updates = enforce_contract(updates, FACT_PRICE_DAILY, stored.select(*FACT_COLUMNS).schema)
+    updates = enforce_contract(updates, FACT_PRICE_DAILY, stored_fact_schema(spark, fact_path, layout))
     # The window's new rows are computed once and staged; the checks and the merge read the staged copy.
     work = work_dir(spark, "fact-window")
     updates.write.mode("errorifexists").parquet(f"{work}/updates")
@@ -203,14 +241,17 @@ def refresh_window(
     touched = touched_partitions(updates, layout.partition_col)
     if not touched:
         return FactRun(fact_path, start, skipped=True, note="no history rows in the window")
+    stored = read_partitions(spark, fact_path, layout, touched)
     merged = merge_window(stored, updates, touched, partition_col=layout.partition_col)
 
     merged.write.mode("errorifexists").parquet(f"{work}/merged")
     staged = spark.read.schema(FACT_PRICE_DAILY).parquet(f"{work}/merged")
     layout.write(staged, fact_path, dynamic=True)
 
-    refreshed = read_fact(spark, fact_path, layout)
-    report = _gate(refreshed, dim, raw_splits, raw_history, exchange, start, raise_on_error)
+    report = None
+    if dim is not None:
+        refreshed = read_fact(spark, fact_path, layout)
+        report = _gate(refreshed, dim, raw_splits, raw_history, exchange, start, raise_on_error)
     return FactRun(fact_path, start, report)
 
 

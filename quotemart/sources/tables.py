@@ -17,6 +17,7 @@ on a local disk and on a shared cluster store.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,7 +100,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def _local(path: str) -> str | None:
+    """The operating-system path of a local location, or None for other file systems."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return None if "://" in path else path
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (one listing, not recursive)."""
+    local = _local(path)
+    if local is not None:
+        if not os.path.isdir(local):
+            return []
+        return sorted(e.name for e in os.scandir(local) if e.is_dir())
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []

@@ -27,9 +27,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemart.operators.fact import FACT_COLUMNS, build_fact_rows
 from quotemart.operators.merge import touched_partitions
-from quotemart.plans.fact_jobs import DAILY, FactLayout, read_fact, read_stored
+from quotemart.plans.fact_jobs import DAILY, FactLayout, read_fact, read_partitions
 from quotemart.schemas import FACT_PRICE_DAILY, RAW_HISTORY
 from quotemart.session import work_dir
+from quotemart.sources import tables
 
 # Order that decides which row of a key is kept: latest load first, the rest only break ties.
 _PRECEDENCE = ["extracted_at", "board", "close_price", "currency", "split_cum_factor", "updated_at", "exchange", "trade_date", "sec_id"]
@@ -67,10 +68,10 @@ def apply_batch(
     rows.write.mode("errorifexists").parquet(staged_rows)
     rows = spark.read.schema(FACT_PRICE_DAILY).parquet(staged_rows)
 
-    stored = read_stored(spark, store_path, layout)
-    if stored is not None:
+    stored = None
+    if tables.is_complete(spark, store_path):
         touched = touched_partitions(layout.with_partition(rows), layout.partition_col)
-        stored = stored.where(F.col(layout.partition_col).isin(touched))
+        stored = read_partitions(spark, store_path, layout, touched)
     merged = upsert_latest(stored, rows)
 
     staged = f"{work_dir(spark, 'fact-stream')}/merged"
