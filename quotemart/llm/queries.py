@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.llm import quality_rules
+from quotemart.llm import decontamination, mixing, quality_rules, simhash, url_rules
+from quotemart.llm.text import spaced_words
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +29,41 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     firm = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", "n_words", *counts, firm.alias("base_failed"), (~firm & F.col("kept")).alias("kept"), "failed")
+
+
+# Rules of the crawl: domain, path and verdict.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    rules = spark.createDataFrame(URL_RULES, "domain string, path string, verdict string")
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes from every document, with its source's size and target."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", F.size(spaced_words(F.col("text"))).cast("long").alias("size"))
+    planned = mixing.plan_copies(docs, F.col("size"), ["doc_id"])
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in ten-word windows of benchmark items, and a digest of those items."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
