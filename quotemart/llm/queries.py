@@ -7,11 +7,12 @@ are small enough to compare between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.llm import decontamination, mixing, quality_rules, simhash, url_rules
+from quotemart.llm import decontamination, mixing, personal_data, quality_classifier, quality_rules, secret_scan, simhash, url_rules
 from quotemart.llm.text import spaced_words
+from quotemart.session import cut_lineage
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +68,37 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _digest(spans: Column) -> Column:
+    """``kind:start:end`` of each span, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _of_kind(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of the strong ones, and all spans."""
+    found = secret_scan.scan(_table(spark, folder, "documents").select("doc_id", "text"))
+    strong = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.STRONG))
+    counts = [_of_kind("spans", kind) for kind in secret_scan.STRONG]
+    return found.select("doc_id", *counts, F.sha2(_digest(strong), 256).alias("base_sha256"), _digest(F.col("spans")).alias("spans"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of the plain spans, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    counts = [_of_kind("plain_spans", kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_digest(F.col("plain_spans")), 256).alias("base_sha256"), _digest(F.col("all_spans")).alias("spans"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality for every document, learnt from labels outside the held-out fifth."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    stats = cut_lineage(quality_classifier.statistics(docs).select("doc_id", held_out.alias("held_out"), "stats"))
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_classifier.fit(stats.where(~F.col("held_out")).join(labels, "doc_id"))
+    return stats.select("doc_id", "held_out", model.score(F.col("stats")).alias("score")).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
