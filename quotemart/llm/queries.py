@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.llm import decontamination, mixing, personal_data, quality_classifier, quality_rules, secret_scan, simhash, url_rules
+from quotemart.llm import decontamination, mixing, personal_data, quality_classifier, quality_rules, repeated_passages, secret_scan, simhash, url_rules
 from quotemart.llm.text import spaced_words
 from quotemart.session import cut_lineage
 
@@ -102,3 +102,9 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality_classifier.fit(stats.where(~F.col("held_out")).join(labels, "doc_id"))
     return stats.select("doc_id", "held_out", model.score(F.col("stats")).alias("score")).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that lie in strings of 100 bytes seen earlier, and a digest of the rest."""
+    cut = repeated_passages.remove_repeats(_table(spark, folder, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
