@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.llm import decontamination, mixing, personal_data, quality_classifier, quality_rules, repeated_passages, secret_scan, simhash, url_rules
+from quotemart.llm import context_tree, decontamination, mixing, personal_data, quality_classifier, quality_rules, repeated_passages, secret_scan, simhash, url_rules
 from quotemart.llm.text import spaced_words
 from quotemart.session import cut_lineage
 
@@ -108,3 +108,14 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that lie in strings of 100 bytes seen earlier, and a digest of the rest."""
     cut = repeated_passages.remove_repeats(_table(spark, folder, "documents"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under the context-tree model and under plain word counts.
+
+    Both learn from nine tenths of the documents; ``held_out`` marks the others.
+    """
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = context_tree.score_texts(docs, ~held_out)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
