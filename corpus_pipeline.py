@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.joins import bounded_broadcast
 from quotemart.llm import decontamination, mixing, personal_data, quality_rules, simhash
-from quotemart.llm.text import spaced_words
+from quotemart.llm.text import keep_where, spaced_words
 from quotemart.session import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality_rules.apply_rules(docs).where("kept").select(*docs.columns)
+    return keep_where(quality_rules.apply_rules(docs), F.col("kept")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no window of a benchmark item."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return decontamination.find_passages(docs, benchmark).where("n_hit = 0").select(*docs.columns)
+    return keep_where(decontamination.find_passages(docs, benchmark), F.col("n_hit") == 0).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -29,12 +29,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.joins import bounded_broadcast
 from quotemart.session import ship_package, stored
 
+# bucket, content, first, last
+Columns = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 GRAM = 32
 # Rows that a task gathers before it looks for repeats among them.
 CHUNK_ROWS = 1_000_000
@@ -80,7 +84,7 @@ def least_places(names: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def runs(text: bytes, length: int) -> pd.DataFrame | None:
+def runs(text: bytes, length: int) -> Columns | None:
     """The runs of a text: bucket (its q-gram), content (all its bytes), first and last window."""
     if len(text) < length:
         return None
@@ -92,42 +96,57 @@ def runs(text: bytes, length: int) -> pd.DataFrame | None:
     cuts = np.flatnonzero(picked[1:] != picked[:-1]) + 1
     first, last = np.append(0, cuts), np.append(cuts - 1, len(whole) - 1)
     content = refine(refine(whole[first], whole[last]), (last - first).astype(np.uint64))
-    return pd.DataFrame({"bucket": grams[picked[first]].view(np.int64), "content": content.view(np.int64), "first": first, "last": last})
+    return grams[picked[first]].view(np.int64), content.view(np.int64), first, last
 
 
-def windows(text: bytes, length: int, wanted: list) -> pd.DataFrame:
+def windows(text: bytes, length: int, wanted: list) -> Columns:
     """The single windows of the runs ``wanted``, each under two independent identifiers."""
     first, last = (np.array([r[k] for r in wanted], np.int64) for k in ("first", "last"))
     sizes = last - first + 1
     at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
     data = np.frombuffer(text, np.uint8)
     one, two = (bucket_names(data, length, family)[length][at].view(np.int64) for family in (0, 1))
-    return pd.DataFrame({"bucket": one, "content": two, "first": at, "last": at})
+    return one, two, at, at
 
 
-def _thinned(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows with ``again``: true where the same task has the same content earlier in the order of documents.
+def _thinned(found: Iterator[tuple[int, Columns]]) -> Iterator[pd.DataFrame]:
+    """Rows of documents with ``again``: true where the same task has the same content earlier in the order of documents.
 
     These rows are decided, so they leave their bucket for one of their own.
     """
-    held: list[pd.DataFrame] = []
+    held: list[tuple[int, Columns]] = []
+    size = 0
 
     def flush() -> pd.DataFrame:
-        rows = pd.concat(held).sort_values(["id", "first"], ignore_index=True)
+        rows = pd.DataFrame({name: np.concatenate([c[i] for _, c in held]) for i, name in enumerate(("bucket", "content", "first", "last"))})
+        rows["id"] = np.repeat([key for key, _ in held], [len(c[0]) for _, c in held])
         held.clear()
+        rows = rows.sort_values(["id", "first"], ignore_index=True)
         rows["again"] = rows.duplicated(["bucket", "content"])
         own = refine(rows["id"].to_numpy().view(np.uint64), rows["first"].to_numpy().view(np.uint64)).view(np.int64)
         rows["bucket"] = np.where(rows["again"], own, rows["bucket"])
         return rows
 
-    for table in tables:
-        held.append(table)
-        if sum(map(len, held)) >= CHUNK_ROWS:
+    for key, columns in found:
+        held.append((key, columns))
+        size += len(columns[0])
+        if size >= CHUNK_ROWS:
             yield flush()
+            size = 0
     if held:
         yield flush()
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """id and packed: the text's bytes, compressed for the way through a shuffle."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "packed": [zstandard.compress((t or "").encode()) for t in batch["text"]]})
+
+    return docs.mapInPandas(pack, "id long, packed binary")
+
+
 ROWS = "bucket long, content long, first long, last long, id long, again boolean"
 
 
@@ -135,16 +154,11 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """Ranges (id, first, last) of windows that start earlier in (id, start) order, from ``docs`` with unique id and text."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def tables():
-            for batch in batches:
-                for key, text in zip(batch["id"], batch["text"]):
-                    if (found := runs(text.encode(), length)) is not None:
-                        yield found.assign(id=key)
-
-        return _thinned(tables())
+        each = ((key, runs(text.encode(), length)) for batch in batches for key, text in zip(batch["id"], batch["text"]))
+        return _thinned((key, columns) for key, columns in each if columns)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _thinned(windows(t.encode(), length, r).assign(id=k) for b in batches for k, t, r in zip(b["id"], b["text"], b["runs"]))
+        return _thinned((k, windows(zstandard.decompress(t), length, r)) for b in batches for k, t, r in zip(b["id"], b["packed"], b["runs"]))
 
     bucket = Window.partitionBy("bucket")
     earlier = Window.partitionBy("bucket", "content").orderBy("id", "first")
@@ -152,15 +166,15 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     level = docs.mapInPandas(cut, ROWS).withColumn("mixed", F.min("content").over(bucket) != F.max("content").over(bucket))
     level = stored(level.withColumn("late", late).where("late OR mixed").select("id", "first", "last", "late"), "runs")
     open_runs = level.where("NOT late").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    single = docs.join(open_runs, "id").mapInPandas(split, ROWS).withColumn("late", late)
+    single = packed(docs).join(open_runs, "id").mapInPandas(split, ROWS).withColumn("late", late)
     return level.where("late").select("id", "first", "last").unionByName(single.where("late").select("id", "first", "last"))
 
 
-def _cut_out(text: str | None, late: list | None, length: int) -> tuple[bytes, int, int]:
+def _cut_out(text: bytes, late: list | None, length: int) -> tuple[bytes, int, int]:
     """The bytes that stay, and how many bytes and stretches go."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
+    data = np.frombuffer(text, np.uint8)
     if late is None or not len(late):
-        return data.tobytes(), 0, 0
+        return text, 0, 0
     edges = np.zeros(len(data) + 1, np.int64)
     np.add.at(edges, [r["first"] for r in late], 1)
     np.add.at(edges, [r["last"] + length for r in late], -1)
@@ -178,9 +192,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = [_cut_out(t, r, length) for t, r in zip(batch["text"], batch["late"])]
+            kept = [_cut_out(zstandard.decompress(t), r, length) for t, r in zip(batch["packed"], batch["late"])]
             sizes = [len(k) + n for k, n, _ in kept]
             yield pd.DataFrame({"id": batch["id"].astype("Int64"), "n_bytes": sizes, "n_removed": [k[1] for k in kept], "n_spans": [k[2] for k in kept], "kept": [k[0] for k in kept]})
 
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return rows.join(late, "id", "left").mapInPandas(cut, schema).withColumnRenamed("id", doc_id)
+    return packed(rows).join(late, "id", "left").mapInPandas(cut, schema).withColumnRenamed("id", doc_id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,13 @@ def spaced_words(text: Column) -> Column:
 def plain_words(text: Column) -> Column:
     """Lower-cased runs of ASCII letters, digits and all characters beyond ASCII; a null text has none."""
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+
+
+def keep_where(rows: DataFrame, flag: Column) -> DataFrame:
+    """Rows where a flag made from costly expressions is true.
+
+    A plain filter is pushed below the projections that make the flag, which repeats
+    their shared parts once for each use. A row number in the condition holds it in place.
+    """
+    marked = rows.withColumns({"_keep": flag, "_row": F.monotonically_increasing_id()})
+    return marked.where(F.col("_keep") & (F.col("_row") >= 0)).drop("_keep", "_row")
