@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.joins import bounded_broadcast
-from quotemart.llm.text import plain_words
+from quotemart.llm.text import bound, plain_words
 from quotemart.session import cut_lineage
 
 
@@ -57,26 +57,34 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     tokens = cut_lineage(prefix_tokens(docs, item_windows(items, item_id, item_text, size), text))
     mark = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     words = plain_words(F.col(text))
-    placed = docs.select(F.col(doc_id).alias("_id"), mark.alias("_mark"), words.alias("_words"))
-    placed = placed.select("_id", "_mark", F.size("_words").alias("_n"), F.posexplode("_words").alias("_at", "token"))
+    placed = docs.select(F.col(doc_id).alias("_id"), mark.alias("_mark"), F.posexplode(words).alias("_at", "token"))
     start = (F.col("_at") - F.col("offset")).alias("start")
     candidates = (
         placed.join(bounded_broadcast(tokens), "token")
-        .select("_id", "_mark", "_n", start, "window", "items")
-        .where((F.col("start") >= 0) & (F.col("start") + F.size("window") <= F.col("_n")))
+        .select("_id", "_mark", start, "window", "items")
+        .where("start >= 0")
         .groupBy("_id", "_mark")
         .agg(F.collect_set(F.struct("start", "window", "items")).alias("_candidates"))
     )
     same = docs[doc_id].eqNullSafe(candidates["_id"]) & (mark == candidates["_mark"])
-    joined = docs.join(candidates, same, "left").withColumn("_words", words)
-    real = lambda c: F.slice("_words", c["start"] + 1, F.size(c["window"])) == c["window"]
+
+    def judge(words: Column) -> Column:
+        """The candidates that end within the text and are equal to it word by word."""
+
+        def real(c: Column) -> Column:
+            size = F.size(c["window"])
+            return (c["start"] + size <= F.size(words)) & (F.slice(words, c["start"] + 1, size) == c["window"])
+
+        return F.struct(F.size(words).alias("n"), F.coalesce(F.filter("_candidates", real), F.array()).alias("found"))
+
+    joined = docs.join(candidates, same, "left").withColumn("_judged", bound(words, judge))
     spans = F.transform("_found", lambda c: F.struct(c["start"].alias("start"), (c["start"] + F.size(c["window"])).alias("end")))
     return (
-        joined.withColumn("_found", F.coalesce(F.filter("_candidates", real), F.array()))
+        joined.withColumn("_found", F.col("_judged.found"))
         .withColumn("hits", F.array_sort(F.array_distinct(spans)))
         .select(
             *[docs[c] for c in docs.columns],
-            F.size("_words").cast("long").alias("n_words"),
+            F.col("_judged.n").cast("long").alias("n_words"),
             "hits",
             _covered(F.col("hits")).cast("long").alias("n_hit"),
             F.array_sort(F.array_distinct(F.flatten(F.transform("_found", lambda c: c["items"])))).alias("items"),

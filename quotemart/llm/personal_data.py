@@ -39,6 +39,8 @@ TO_LATIN = str.maketrans(LOOK_ALIKES)
 DIGITS = {w: str(d) for d, w in enumerate("zero one two three four five six seven eight nine".split())} | {"plus": "+"}
 DIGIT = "|".join(DIGITS)
 SPELLED = re.compile(rf"\b(?:{DIGIT})(?:[\x20,-]{{1,2}}(?:{DIGIT})\b){{7,}}", re.I)
+# A plus sign stands right before its number.
+SPELLED_SIGN = re.compile(rf"plus[\x20,-]+|{DIGIT}", re.I)
 WRITTEN_OUT = re.compile(
     r"\s*[\[({<]\s*(?P<sign>at|dot|@|\.)\s*[\])}>]\s*"
     r"|(?<=[A-Za-z0-9])\s(?P<at>at)\s(?=[A-Za-z0-9-]+(?:\s?(?:\.|[\[({<]?dot[\])}>]?)\s?[A-Za-z0-9-]+)*\s?(?:\.|[\[({<]?dot[\])}>]?)\s?(?:com|org|net|edu|gov|info|io|de|fr|es|uk)\b)"
@@ -82,7 +84,7 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
     latin = text.translate(TO_LATIN)
     edits = [(*m.span(), "@" if (m["sign"] or m["at"] or m["dot"]).lower() in ("at", "@") else ".") for m in WRITTEN_OUT.finditer(latin)]
     for run in SPELLED.finditer(latin):
-        edits += [(run.start() + m.start(), run.start() + m.end(), DIGITS[m[0].lower()]) for m in re.finditer(DIGIT, run[0], re.I)]
+        edits += [(run.start() + m.start(), run.start() + m.end(), DIGITS[m[0].lower().rstrip(" ,-")]) for m in SPELLED_SIGN.finditer(run[0])]
     out, starts, ends, at = [], [], [], 0
     for start, end, sign in sorted(edits):
         if start < at:

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemart.llm.text import bound
+
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "[#*$%&|<>]"
 
@@ -54,11 +56,6 @@ RULES = (
 )
 
 
-def _bound(value: Column, use) -> Column:
-    """``use(value)`` with the value bound to a lambda variable: computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _repeat_words(hashes: Column) -> Column:
     """Words covered by three-word windows that occur twice or more, given each window's hash.
 
@@ -81,11 +78,11 @@ def _repeat_words(hashes: Column) -> Column:
 
     def covered(m: Column) -> Column:
         placed = F.transform(hashes, lambda h, i: F.when(m.bitwiseAND(bit(h)) != 0, F.struct(h.alias("h"), i.alias("i"))))
-        found = _bound(F.sort_array(F.array_compact(placed)), starts)
+        found = bound(F.sort_array(F.array_compact(placed)), starts)
         total = F.aggregate(found, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")), add, lambda s: s["n"])
         return F.when(m == 0, F.lit(0)).otherwise(total)
 
-    return _bound(_bound(F.sort_array(hashes), mask), covered).cast("long")
+    return bound(bound(F.sort_array(hashes), mask), covered).cast("long")
 
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -31,3 +31,8 @@ def keep_where(rows: DataFrame, flag: Column) -> DataFrame:
     """
     marked = rows.withColumns({"_keep": flag, "_row": F.monotonically_increasing_id()})
     return marked.where(F.col("_keep") & (F.col("_row") >= 0)).drop("_keep", "_row")
+
+
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value bound to a lambda variable: computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
