@@ -10,11 +10,11 @@ window's partitions before any row is read.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
 NIGHTLY_WINDOW_DAYS = 7
 
 
@@ -84,4 +84,9 @@ def merge_window(
     """
     stored_touched = stored.where(F.col(partition_col).isin(touched))
     kept = stored_touched.join(updates.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+    # Rows without a key are replaced as a group: new ones take the place of all stored ones of their exchange, ticker, day and board.
+    group = [c for c in ("exchange", "sec_id", "trade_date", "board") if c in stored.columns]
+    new = updates.where(F.col(key).isNull()).select(*[F.col(c).alias(f"_new_{c}") for c in group]).distinct()
+    same = functools.reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in group], F.col(key).isNull())
+    kept = kept.join(new, same, "left_anti").select(*stored.columns)
     return kept.unionByName(updates.select(*stored.columns))

@@ -59,7 +59,7 @@ def lot_days(lots: DataFrame, fact: DataFrame) -> DataFrame:
         *TICKER,
         "trade_date",
         "close_price",
-        (F.col("quantity") * F.col("split_cum_factor") / F.col("base_factor")).alias("quantity"),
+        F.try_divide(F.col("quantity") * F.col("split_cum_factor"), F.col("base_factor")).alias("quantity"),
     )
 
 
@@ -104,7 +104,7 @@ def portfolio_holdings_on(lots: DataFrame, fact: DataFrame, day: _dt.date) -> Da
         )
     )
     now = based.join(latest, TICKER, "left").withColumn(
-        "_q_now", F.col("quantity") * F.col("_k_now") / F.col("base_factor")
+        "_q_now", F.try_divide(F.col("quantity") * F.col("_k_now"), F.col("base_factor"))
     )
     grouped = now.groupBy("portfolio_id", *TICKER).agg(
         F.count(F.lit(1)).alias("lots"),
@@ -143,8 +143,8 @@ def adjusted_prices(fact: DataFrame, raw_splits: DataFrame, as_of: _dt.date | No
             "board",
             "trade_date",
             "close_price",
-            (
-                F.col("close_price") * F.col("split_cum_factor") / F.coalesce(F.col("_k_now"), F.lit(1.0))
+            F.try_divide(
+                F.col("close_price") * F.col("split_cum_factor"), F.coalesce(F.col("_k_now"), F.lit(1.0))
             ).alias("adjusted_close"),
         )
     )

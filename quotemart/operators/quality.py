@@ -338,7 +338,7 @@ def approx_grain_proof(df: DataFrame, key: str = "price_key", rsd: float = 0.01)
     ).select(
         "rows",
         "approx_distinct_keys",
-        (F.lit(1.0) - F.col("approx_distinct_keys") / F.col("rows")).alias("duplicate_share"),
+        (F.lit(1.0) - F.try_divide(F.col("approx_distinct_keys"), F.col("rows"))).alias("duplicate_share"),
     )
 
 

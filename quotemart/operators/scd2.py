@@ -41,10 +41,6 @@ STATE_COLUMNS = [
 ]
 
 
-# Load nights handled in one pass (one per night for over a century).
-MAX_LOADS = 50_000
-
-
 class LoadRefused(ValueError):
     """A listing load that must not be applied: empty, or a security given twice."""
 
@@ -65,14 +61,12 @@ def _state_columns(raw_listing: DataFrame, exchange: str) -> list[Column]:
 def load_maxima(raw_listing: DataFrame) -> DataFrame:
     """One row per load: its time and the maximum last trade date over the whole load.
 
-    Loads are load nights, so the list is collected once (checked against
-    ``MAX_LOADS``) and joined back by broadcast instead of an unpartitioned
+    Loads are load nights, one row each, so the list is collected once
+    and joined back by broadcast instead of an unpartitioned
     window or a repeated aggregate.
     """
     rows = raw_listing.groupBy("_extracted_at").agg(F.max("history_till").alias("_load_max_till"))
-    got = rows.limit(MAX_LOADS + 1).collect()
-    if len(got) > MAX_LOADS:
-        raise ValueError(f"more than {MAX_LOADS} listing loads; process them in slices")
+    got = rows.collect()
     schema = "_extracted_at timestamp, _load_max_till date"
     return raw_listing.sparkSession.createDataFrame([tuple(r) for r in got], schema)
 
@@ -121,16 +115,14 @@ def numbered_loads(rows: DataFrame) -> DataFrame:
     """Accepted loads of distinct state rows: ``load_ts``, order ``load_idx``, following ``next_load_ts``.
 
     A load that gives one security two different states is refused. One
-    aggregate per load night (bounded by ``MAX_LOADS``) is collected; the
+    aggregate per load night is collected; the
     numbering happens on that short list, so no window runs over an
     unpartitioned table.
     """
     per_load = rows.groupBy("extracted_at").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("security_id").alias("keys")
     )
-    got = per_load.limit(MAX_LOADS + 1).collect()
-    if len(got) > MAX_LOADS:
-        raise ValueError(f"more than {MAX_LOADS} listing loads to replay; replay them in slices")
+    got = per_load.collect()
     times = sorted(r["extracted_at"] for r in got if r["n"] == r["keys"])
     numbered = [(t, i + 1, times[i + 1] if i + 1 < len(times) else None) for i, t in enumerate(times)]
     schema = "load_ts timestamp, load_idx int, next_load_ts timestamp"
