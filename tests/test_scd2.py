@@ -143,6 +143,26 @@ def test_new_tracked_column_opens_no_version(spark, data_dir):
     assert nxt.count() == added.count()
 
 
+def test_added_column_survives_the_next_stored_load_and_is_tracked(spark):
+    from quotemart.plans import dimension_jobs
+    from quotemart.session import work_dir
+    from quotemart.sources import tables
+
+    first = listing(spark, _load("2026-09-01 00:05:00", [_listed("AAA"), _listed("BBB")]))
+    night = _dt.datetime(2026, 9, 1, 0, 5, tzinfo=_dt.timezone.utc)
+    root = work_dir(spark, "added-column")
+    path = dimension_jobs.apply_load(spark, first, root, EXM, night).path
+    added = scd2.add_tracked_column(spark.read.parquet(path), scd2.listing_states(first, EXM, extra=["market"]), "market")
+    tables.write_new_state(added, root, night + _dt.timedelta(hours=1))
+
+    second = listing(spark, _load("2026-09-08 00:05:00", [_listed("AAA"), _listed("BBB")]))
+    moved = second.withColumn("market", F.when(F.col("SECID") == "AAA", "elsewhere").otherwise(F.col("market")))
+    path = dimension_jobs.apply_load(spark, moved, root, EXM, night + _dt.timedelta(days=7)).path
+    rows = spark.read.parquet(path).groupBy("sec_id").agg(F.count("*").alias("n"), F.max_by("market", "valid_from").alias("market")).collect()
+    got = {r["sec_id"]: (r["n"], r["market"]) for r in rows}
+    assert got["AAA"] == (2, "elsewhere") and got["BBB"][0] == 1 and got["BBB"][1] is not None
+
+
 def test_refused_latest_load_leaves_the_snapshot_in_query_and_sql(spark):
     import duckdb
     from oracle import rows_equal
