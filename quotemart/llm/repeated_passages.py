@@ -12,7 +12,9 @@ side by side that pick the same one form a run, and a run is one row:
 
 1. Rows meet in the bucket of their q-gram. Of runs with equal bytes only the
    first stays, for all its windows are in the later ones too.
-2. Where different runs remain in one bucket, their single windows are compared.
+2. Where different runs of one bucket may share a window, their single windows are
+   compared. A shared window holds the q-gram and half of its other bytes on the left
+   of it or on the right, so the runs must agree in one of these longer strings.
 
 Each task drops the repeats among its own rows before they travel, so a passage
 that half of all documents share sends one row per task and not one per document.
@@ -30,14 +32,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.joins import bounded_broadcast
 from quotemart.session import ship_package, stored
 
-# bucket, content, first, last
-Columns = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# The first of these, in this order; single windows have no last and no sides.
+NAMES = ("bucket", "content", "first", "last", "sides")
+Columns = tuple[np.ndarray, ...]
 
 GRAM = 32
 # Rows that a task gathers before it looks for repeats among them.
@@ -63,14 +66,20 @@ def bucket_names(data: np.ndarray, length: int, family: int = 0) -> dict[int, np
     while 2 * size <= length:
         names[2 * size] = refine(names[size][:-size], names[size][size:])
         size *= 2
+    names[length] = joined_names(names, length)
+    return names
+
+
+def joined_names(names: dict[int, np.ndarray], length: int) -> np.ndarray:
+    """Identifiers of all strings of ``length`` bytes, refined from those of 1, 2, 4, ... bytes."""
+    size = 1 << (length.bit_length() - 1)
     whole, done = names[size], size
     for bit in range(size.bit_length() - 2, -1, -1):
         if (length - size) >> bit & 1:
             part = names[1 << bit][done:]
             whole = refine(whole[: len(part)], part)
             done += 1 << bit
-    names[length] = whole
-    return names
+    return whole
 
 
 def least_places(names: np.ndarray, width: int) -> np.ndarray:
@@ -84,8 +93,20 @@ def least_places(names: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
+def _sides(names: dict[int, np.ndarray], at: np.ndarray, gram: int, length: int, content: np.ndarray) -> np.ndarray:
+    """Two 32-bit identifiers in one number: of the q-grams with the bytes to their left, and with those to their right.
+
+    Where the text ends before them, no window needs that side, and the content stands in for it.
+    """
+    more = (length - gram + 1) // 2
+    longer = joined_names(names, gram + more)
+    left = np.where(at >= more, longer[np.maximum(at - more, 0)], content)
+    right = np.where(at < len(longer), longer[np.minimum(at, len(longer) - 1)], content)
+    return (left << np.uint64(32)) | (right & np.uint64(0xFFFFFFFF))
+
+
 def runs(text: bytes, length: int) -> Columns | None:
-    """The runs of a text: bucket (its q-gram), content (all its bytes), first and last window."""
+    """The runs of a text: bucket (its q-gram), content (all its bytes), first and last window, and the q-gram's sides."""
     if len(text) < length:
         return None
     # The largest refinement that all windows hold and that is no longer than GRAM.
@@ -96,7 +117,8 @@ def runs(text: bytes, length: int) -> Columns | None:
     cuts = np.flatnonzero(picked[1:] != picked[:-1]) + 1
     first, last = np.append(0, cuts), np.append(cuts - 1, len(whole) - 1)
     content = refine(refine(whole[first], whole[last]), (last - first).astype(np.uint64))
-    return grams[picked[first]].view(np.int64), content.view(np.int64), first, last
+    sides = _sides(names, picked[first], gram, length, content)
+    return grams[picked[first]].view(np.int64), content.view(np.int64), first, last, sides.view(np.int64)
 
 
 def windows(text: bytes, length: int, wanted: list) -> Columns:
@@ -106,7 +128,7 @@ def windows(text: bytes, length: int, wanted: list) -> Columns:
     at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
     data = np.frombuffer(text, np.uint8)
     one, two = (bucket_names(data, length, family)[length][at].view(np.int64) for family in (0, 1))
-    return one, two, at, at
+    return one, two, at
 
 
 def _thinned(found: Iterator[tuple[int, Columns]]) -> Iterator[pd.DataFrame]:
@@ -118,7 +140,7 @@ def _thinned(found: Iterator[tuple[int, Columns]]) -> Iterator[pd.DataFrame]:
     size = 0
 
     def flush() -> pd.DataFrame:
-        rows = pd.DataFrame({name: np.concatenate([c[i] for _, c in held]) for i, name in enumerate(("bucket", "content", "first", "last"))})
+        rows = pd.DataFrame({name: np.concatenate(parts) for name, parts in zip(NAMES, zip(*[c for _, c in held]))})
         rows["id"] = np.repeat([key for key, _ in held], [len(c[0]) for _, c in held])
         held.clear()
         rows = rows.sort_values(["id", "first"], ignore_index=True)
@@ -147,7 +169,8 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(pack, "id long, packed binary")
 
 
-ROWS = "bucket long, content long, first long, last long, id long, again boolean"
+WINDOW_ROWS = "bucket long, content long, first long, id long, again boolean"
+RUN_ROWS = f"{WINDOW_ROWS}, last long, sides long"
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
@@ -160,14 +183,20 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _thinned((k, windows(zstandard.decompress(t), length, r)) for b in batches for k, t, r in zip(b["id"], b["packed"], b["runs"]))
 
-    bucket = Window.partitionBy("bucket")
+    def mixed(side: Column) -> Column:
+        """Whether runs of the bucket that agree in this side differ in content."""
+        alike = Window.partitionBy("bucket", side)
+        return F.min("content").over(alike) != F.max("content").over(alike)
+
     earlier = Window.partitionBy("bucket", "content").orderBy("id", "first")
     late = F.col("again") | (F.row_number().over(earlier) > 1)
-    level = docs.mapInPandas(cut, ROWS).withColumn("mixed", F.min("content").over(bucket) != F.max("content").over(bucket))
+    left, right = F.shiftright("sides", 32), F.col("sides").bitwiseAND(0xFFFFFFFF)
+    # Dealt out by bucket once, the rows need no further shuffle for any of the windows.
+    level = docs.mapInPandas(cut, RUN_ROWS).repartition("bucket").withColumn("mixed", mixed(left) | mixed(right))
     level = stored(level.withColumn("late", late).where("late OR mixed").select("id", "first", "last", "late"), "runs")
     open_runs = level.where("NOT late").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    single = packed(docs).join(open_runs, "id").mapInPandas(split, ROWS).withColumn("late", late)
-    return level.where("late").select("id", "first", "last").unionByName(single.where("late").select("id", "first", "last"))
+    single = packed(docs).join(open_runs, "id").mapInPandas(split, WINDOW_ROWS).withColumn("late", late)
+    return level.where("late").select("id", "first", "last").unionByName(single.where("late").select("id", "first", F.col("first").alias("last")))
 
 
 def _cut_out(text: bytes, late: list | None, length: int) -> tuple[bytes, int, int]:
