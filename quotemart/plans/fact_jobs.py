@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from quotemart.operators import quality, staging
 from quotemart.operators.contracts import enforce_contract
 from quotemart.operators.fact import FACT_COLUMNS, build_fact_rows
-from quotemart.operators.merge import assert_unique_keys, merge_window, touched_partitions
+from quotemart.operators.merge import DuplicateSourceKeys, assert_unique_keys, merge_window, touched_partitions
+from quotemart.operators.split_factor import attach_factor, split_factor_intervals
 from quotemart.schemas import FACT_DESCRIPTIONS, FACT_PRICE_DAILY
 from quotemart.session import work_dir
 from quotemart.sources import tables
@@ -265,6 +266,36 @@ class RepairIncomplete(RuntimeError):
     """Stale factors remain after the repair merge."""
 
 
+def rewrite_stale_factors(
+    spark: SparkSession,
+    raw_splits: DataFrame,
+    fact_path: str,
+    exchange: str,
+    run_ts: _dt.datetime,
+    layout: FactLayout = DAILY,
+) -> None:
+    """Correct the stale factors of the stored rows in place; prices, keys and all other rows stay.
+
+    Only partitions that hold a stale row are written again, from a staged copy.
+    """
+
+    def compared(rows: DataFrame) -> DataFrame:
+        rows = attach_factor(rows, split_factor_intervals(raw_splits), out_col="_factor")
+        differs = F.abs(F.col("split_cum_factor") - F.col("_factor")) > quality.FACTOR_TOLERANCE
+        return rows.withColumn("_stale", F.coalesce((F.col("exchange") == exchange) & differs, F.lit(False)))
+
+    touched = touched_partitions(compared(read_stored(spark, fact_path, layout)).where("_stale"), layout.partition_col)
+    rows = compared(read_partitions(spark, fact_path, layout, touched)).withColumns(
+        {
+            "split_cum_factor": F.when(F.col("_stale"), F.col("_factor")).otherwise(F.col("split_cum_factor")),
+            "updated_at": F.when(F.col("_stale"), F.lit(run_ts).cast("timestamp")).otherwise(F.col("updated_at")),
+        }
+    )
+    work = work_dir(spark, "fact-factors")
+    rows.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(f"{work}/corrected")
+    layout.write(spark.read.schema(FACT_PRICE_DAILY).parquet(f"{work}/corrected"), fact_path, dynamic=True)
+
+
 def repair_late_split(
     spark: SparkSession,
     raw_history: DataFrame,
@@ -280,7 +311,9 @@ def repair_late_split(
 
     A split published after the days it affects leaves their stored factors
     stale. The check over all dates names the earliest such day; the window
-    merge from there rewrites exactly the days that can have changed.
+    merge from there rewrites exactly the days that can have changed. Where the
+    merge refuses the window because a ticker traded on two boards on one day, the
+    stale factors alone are corrected.
     """
     stored = read_fact(spark, fact_path, layout)
     if stored is None:
@@ -288,21 +321,28 @@ def repair_late_split(
     start = first_stale_date(stored, raw_splits, exchange)
     if start is None:
         return FactRun(fact_path, None, skipped=True, note="no stale factor")
-    run = refresh_window(
-        spark,
-        raw_history,
-        raw_splits,
-        fact_path,
-        exchange,
-        run_ts,
-        start,
-        dim=dim,
-        raise_on_error=raise_on_error,
-        layout=layout,
-    )
+    try:
+        run = refresh_window(
+            spark,
+            raw_history,
+            raw_splits,
+            fact_path,
+            exchange,
+            run_ts,
+            start,
+            dim=dim,
+            raise_on_error=raise_on_error,
+            layout=layout,
+        )
+        how = "merged"
+    except DuplicateSourceKeys:
+        rewrite_stale_factors(spark, raw_splits, fact_path, exchange, run_ts, layout)
+        repaired = read_fact(spark, fact_path, layout)
+        run = FactRun(fact_path, start, _gate(repaired, dim, raw_splits, raw_history, exchange, start, raise_on_error))
+        how = "factors corrected"
     left = quality.check_factor_matches_source(read_fact(spark, fact_path, layout), raw_splits, exchange)
     left = left.limit(1).count()
     if left:
-        raise RepairIncomplete(f"stale factors remain after merging from {start}")
-    run.note = f"first stale date {start}"
+        raise RepairIncomplete(f"stale factors remain after the repair from {start}")
+    run.note = f"first stale date {start}, {how}"
     return run

@@ -100,21 +100,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def _local(path: str) -> str | None:
-    """The operating-system path of a local location, or None for other file systems."""
-    if path.startswith("file:"):
-        return "/" + path[len("file:"):].lstrip("/")
-    return None if "://" in path else path
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path`` (one listing, not recursive)."""
-    local = _local(path)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        return sorted(e.name for e in os.scandir(local) if e.is_dir())
+    """Names of the folders directly under ``path`` (one listing, not recursive).
+
+    The file system that the session would write ``path`` to decides where to look.
+    """
     fs, p = _fs(spark, path)
+    full = fs.makeQualified(p).toUri()
+    if full.getScheme() == "file":  # one call instead of several for each of thousands of day folders
+        local = full.getPath()
+        return sorted(e.name for e in os.scandir(local) if e.is_dir()) if os.path.isdir(local) else []
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())

@@ -6,6 +6,7 @@ import datetime as _dt
 import os
 
 import pytest
+import rows
 from pyspark.sql import functions as F
 
 from quotemart.operators import quality
@@ -97,3 +98,26 @@ def test_late_split_is_found_and_repaired_without_touching_earlier_days(spark, i
     after = fact_jobs.read_fact(spark, path, MONTHLY)
     assert quality.check_factor_matches_source(after, splits, "EXM").count() == 0
     assert sorted(tuple(r) for r in after.where(F.col("trade_date") < F.lit(first_stale)).collect()) == before_rows
+
+
+def test_late_split_is_repaired_where_a_ticker_trades_on_two_boards(spark):
+    def day(ticker, dt, board="TQBR"):
+        return {"SECID": ticker, "dt": rows.d(dt), "board": board, "LEGALCLOSEPRICE": 10.0}
+
+    history = rows.history(
+        spark,
+        [day("AAA", "2026-08-03"), day("AAA", "2026-08-05"), day("AAA", "2026-08-05", "SMAL"), day("BBB", "2026-08-05"), day("AAA", "2026-09-01")],
+    )
+    late = rows.splits(spark, [(rows.d("2026-08-04"), "AAA", 1, 10)])
+    path = f"{work_dir(spark, 'two-boards')}/fact"
+    fact_jobs.full_build(spark, history, late.limit(0), path, "EXM", RUN1, layout=MONTHLY)
+    run = fact_jobs.repair_late_split(spark, history, late, path, "EXM", RUN2, layout=MONTHLY)
+    assert run.window_start == rows.d("2026-08-05")
+    got = fact_jobs.read_fact(spark, path, MONTHLY).withColumn("again", F.col("updated_at") == F.lit(RUN2))
+    assert sorted(tuple(r) for r in got.select("sec_id", F.col("trade_date").cast("string"), "board", "split_cum_factor", "again").collect()) == [
+        ("AAA", "2026-08-03", "TQBR", 1.0, False),
+        ("AAA", "2026-08-05", "SMAL", 10.0, True),
+        ("AAA", "2026-08-05", "TQBR", 10.0, True),
+        ("AAA", "2026-09-01", "TQBR", 10.0, True),
+        ("BBB", "2026-08-05", "TQBR", 1.0, False),
+    ]

@@ -163,6 +163,26 @@ def test_added_column_survives_the_next_stored_load_and_is_tracked(spark):
     assert got["AAA"] == (2, "elsewhere") and got["BBB"][0] == 1 and got["BBB"][1] is not None
 
 
+def test_securities_of_a_board_that_was_not_fetched_stay_open(spark):
+    from quotemart.plans import dimension_jobs
+    from quotemart.session import work_dir
+
+    root = work_dir(spark, "missing-board")
+    night = _dt.datetime(2026, 9, 1, 0, 5, tzinfo=_dt.timezone.utc)
+    first = [_listed("AAA"), _listed("GONE"), _listed("BBB", board="SMAL"), _listed("MOVED", board="SMAL")]
+    dimension_jobs.apply_load(spark, listing(spark, _load("2026-09-01 00:05:00", first)), root, EXM, night)
+    second = listing(spark, _load("2026-09-08 00:05:00", [_listed("AAA"), _listed("MOVED")]))
+    path = dimension_jobs.apply_load(spark, second, root, EXM, night + _dt.timedelta(days=7)).path
+    got = spark.read.parquet(path).select("sec_id", "board", F.year("valid_to") == 9999).collect()
+    assert sorted(map(tuple, got)) == [
+        ("AAA", "TQBR", True),
+        ("BBB", "SMAL", True),
+        ("GONE", "TQBR", False),
+        ("MOVED", "SMAL", False),
+        ("MOVED", "TQBR", True),
+    ]
+
+
 def test_refused_latest_load_leaves_the_snapshot_in_query_and_sql(spark):
     import duckdb
     from oracle import rows_equal
