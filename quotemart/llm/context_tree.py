@@ -11,6 +11,8 @@ dealt into blocks of bounded size; a block asks once for each distinct byte stri
 in it, gets the answers back through a join, and scores its documents with them.
 Word counts for the plain word model travel the same way.
 
+Both models read A to Z as lower case, so "The" and "the" are one word.
+
 Defined results: null texts count as empty, and an empty text is its end mark;
 contexts never seen in training leave the decision to the longest one seen;
 without training texts every bit costs one bit; repeated rows get equal scores.
@@ -148,7 +150,8 @@ def _pieces(texts: list[bytes], most: int = 1 << 20) -> Iterator[list[bytes]]:
 
 
 def _bytes(texts: pd.Series) -> list[bytes]:
-    return [(t or "").encode() for t in texts]
+    """The texts in UTF-8 with A to Z in lower case; all other characters stay as they are."""
+    return [(t or "").encode().lower() for t in texts]
 
 
 def count_requests(block: pd.DataFrame, depth: int) -> pd.DataFrame:
