@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from quotemart.plans import catalog
+from quotemart.plans import catalog, load_jobs
 from quotemart.sources import raw
 
 
@@ -20,28 +22,20 @@ def test_approximate_distinct_keys_within_two_percent(spark, data_dir):
     assert abs(approx.duplicate_share - (1 - approx.approx_distinct_keys / approx.rows)) < 1e-12
 
 
-def test_fetch_keeps_the_first_successful_answer_of_every_page(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    fetched = catalog.fetch_exchange_pages(spark, root).collect()
-    pages = raw.read_pages(spark, root).collect()
-    by_request: dict = {}
-    for p in pages:
-        by_request.setdefault((p.endpoint, p.market, p.board, p.req_date), []).append(p)
-    got: dict = {}
-    for f in fetched:
-        key = (f.endpoint, f.market, f.board, f.req_date)
-        got.setdefault(key, []).append(f)
-    assert set(got) == set(by_request)
-    for key, recorded in by_request.items():
-        attempts = sorted(got[key], key=lambda r: (r.start, r.attempt))
-        for start in sorted({r.start for r in recorded}):
-            ordered = sorted((r for r in recorded if r.start == start), key=lambda r: r.fetched_at)
-            first_ok = next((i for i, r in enumerate(ordered) if r.http_status == 200), None)
-            tried = [a for a in attempts if a.start == start]
-            assert first_ok is not None
-            # every failed answer before the first success was retried, then the success was kept
-            assert [a.http_status for a in tried] == [r.http_status for r in ordered[: first_ok + 1]]
-            assert tried[-1].body == ordered[first_ok].body
+def test_fetch_returns_every_answer_of_every_run(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    names = ["endpoint", "market", "board", "req_date", "start", "attempt", "fetched_at", "http_status", "body"]
+    fetched = catalog.fetch_exchange_pages(spark, root).select(*names).collect()
+    pages = raw.read_pages(spark, root).select(*names).collect()
+    runs = Counter((p.endpoint, p.market, p.board, p.req_date) for p in pages if p.start == 0 and p.attempt == 1)
+    assert max(runs.values()) == 2
+    assert sorted(map(tuple, fetched), key=repr) == sorted(map(tuple, pages), key=repr)
+
+
+def test_replay_of_failed_attempts_keeps_failing():
+    failed = {"start": 0, "fetched_at": 1, "http_status": 504, "body": None}
+    with pytest.raises(load_jobs.FetchFailed):
+        load_jobs.fetch_request(load_jobs.replay_transport([failed]), "history", "shares", "TQBR", None, sleep=lambda s: None)
 
 
 def test_replayed_fetch_is_stable_between_runs(spark, data_dir):
