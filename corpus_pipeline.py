@@ -4,9 +4,9 @@ Each stage takes (spark, docs, folder), where the folder holds the further table
 that a stage may need, and works on all documents that the stage before it kept.
 ``run`` writes every stage's result as Parquet and reads it back for the next.
 
-All stages accept nulls, empty texts, empty tables and further columns. Rows that
-share a doc_id share the decisions made for it; rows without one are kept by the
-near-duplicate stage.
+All stages accept nulls, empty texts, empty tables and further columns. The
+near-duplicate stage keeps one row of each group, also where rows share a doc_id
+or have none.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.joins import bounded_broadcast
 from quotemart.llm import decontamination, mixing, personal_data, quality_rules, simhash
 from quotemart.llm.text import keep_where, spaced_words
-from quotemart.session import stored
+from quotemart.session import cut_lineage, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,10 +26,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(bounded_broadcast(copies), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the smallest id, and of rows that share it the first one stored."""
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(keyed, doc_id="_row", shingle=4, max_bits=4).select("_row", "component_id")
+    # A row without an id stays only where its whole group has none.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    copies = cut_lineage(groups.join(first, "_row", "left_anti").select("_row"))
+    return keyed.join(bounded_broadcast(copies), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
