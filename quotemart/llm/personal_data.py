@@ -41,12 +41,20 @@ DIGIT = "|".join(DIGITS)
 SPELLED = re.compile(rf"\b(?:{DIGIT})(?:[\x20,-]{{1,2}}(?:{DIGIT})\b){{7,}}", re.I)
 # A plus sign stands right before its number.
 SPELLED_SIGN = re.compile(rf"plus[\x20,-]+|{DIGIT}", re.I)
+# Behind these words "dot" is a noun; between other words it may part the labels of a domain.
+NO_NOUN = "".join(rf"(?<!\b{w})" for w in ("a", "the", "this", "that", "each", "every", "polka"))
+DOT = rf"(?:\s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|{NO_NOUN}\sdot\s)"
+LABEL = "[A-Za-z0-9-]+"
+TOP_LEVEL = r"(?:com|org|net|edu|gov|info|io|de|fr|es|uk)\b"
+# A plain "at" is a word of ordinary text, also before a domain: it counts where the address is disguised elsewhere too.
 WRITTEN_OUT = re.compile(
     r"\s*[\[({<]\s*(?P<sign>at|dot|@|\.)\s*[\])}>]\s*"
-    r"|(?<=[A-Za-z0-9])\s(?P<at>at)\s(?=[A-Za-z0-9-]+(?:\s?(?:\.|[\[({<]?dot[\])}>]?)\s?[A-Za-z0-9-]+)*\s?(?:\.|[\[({<]?dot[\])}>]?)\s?(?:com|org|net|edu|gov|info|io|de|fr|es|uk)\b)"
-    r"|(?<=[A-Za-z0-9])\s(?P<dot>dot)\s(?=[A-Za-z0-9])",
+    rf"|(?<=[A-Za-z0-9])\s(?P<at>at)\s(?={LABEL}(?:\.{LABEL})*{DOT}(?:{LABEL}(?:\.|{DOT}))*{TOP_LEVEL})"
+    rf"|(?<=[A-Za-z0-9])\s(?P<maybe_at>at)\s(?={LABEL}\.{LABEL})"
+    rf"|(?<=[A-Za-z0-9]){NO_NOUN}\s(?P<dot>dot)\s(?=[A-Za-z0-9])",
     re.I,
 )
+NAME_END = re.compile(r"[A-Za-z0-9._%+-]+")
 
 
 def _luhn(digits: str) -> bool:
@@ -79,10 +87,21 @@ def find_plain(text: str) -> list[Span]:
     return found
 
 
+def written_out_signs(latin: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and sign of each written-out "at" and "dot"."""
+    name = None  # where the part behind the last dot starts
+    for m in WRITTEN_OUT.finditer(latin):
+        if m["maybe_at"] and not (name is not None and NAME_END.fullmatch(latin, name, m.start())):
+            continue
+        sign = "@" if (m["sign"] or m["at"] or m["maybe_at"] or m["dot"]).lower() in ("at", "@") else "."
+        name = m.end() if sign == "." else None
+        yield *m.span(), sign
+
+
 def normalise(text: str) -> tuple[str, list[int], list[int]]:
     """The text without disguises, and for each of its characters the start and end of its source."""
     latin = text.translate(TO_LATIN)
-    edits = [(*m.span(), "@" if (m["sign"] or m["at"] or m["dot"]).lower() in ("at", "@") else ".") for m in WRITTEN_OUT.finditer(latin)]
+    edits = [*written_out_signs(latin)]
     for run in SPELLED.finditer(latin):
         edits += [(run.start() + m.start(), run.start() + m.end(), DIGITS[m[0].lower().rstrip(" ,-")]) for m in SPELLED_SIGN.finditer(run[0])]
     out, starts, ends, at = [], [], [], 0
