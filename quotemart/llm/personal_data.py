@@ -36,20 +36,25 @@ LOOK_ALIKES |= {chr(zero + d): str(d) for zero in (0x660, 0x6F0, 0x966) for d in
 LOOK_ALIKE = re.compile(f"[{re.escape(''.join(LOOK_ALIKES))}]")
 TO_LATIN = str.maketrans(LOOK_ALIKES)
 
-DIGITS = {w: str(d) for d, w in enumerate("zero one two three four five six seven eight nine".split())} | {"plus": "+"}
-DIGIT = "|".join(DIGITS)
-SPELLED = re.compile(rf"\b(?:{DIGIT})(?:[\x20,-]{{1,2}}(?:{DIGIT})\b){{7,}}", re.I)
-# A plus sign stands right before its number.
-SPELLED_SIGN = re.compile(rf"plus[\x20,-]+|{DIGIT}", re.I)
 # Behind these words "dot" is a noun; between other words it may part the labels of a domain.
 NO_NOUN = "".join(rf"(?<!\b{w})" for w in ("a", "the", "this", "that", "each", "every", "polka"))
 DOT = rf"(?:\s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|{NO_NOUN}\sdot\s)"
 LABEL = "[A-Za-z0-9-]+"
-TOP_LEVEL = r"(?:com|org|net|edu|gov|info|io|de|fr|es|uk)\b"
+DIGITS = {w: str(d) for d, w in enumerate("zero one two three four five six seven eight nine".split())}
+DIGIT = rf"\b(?:{'|'.join(DIGITS)})\b"
+NUMBER = rf"(?:{DIGIT}|[0-9]+)"
+BETWEEN = rf"(?:[\x20,()-]{{1,3}}|\.|{DOT})"
+PLUS = r"\bplus[\x20,-]+"
+# Numerals and spelled digits side by side, and a quick test whether a text has such a run with a word in it.
+NUMBERS = re.compile(rf"{PLUS}{NUMBER}(?:{BETWEEN}{NUMBER})*|{NUMBER}(?:{BETWEEN}{NUMBER})+", re.I)
+SPELLED = re.compile(rf"{PLUS}{NUMBER}|{DIGIT}{BETWEEN}{NUMBER}|[0-9]{BETWEEN}{DIGIT}", re.I)
+# A plus sign stands right before its number, and spelled digits right before each other.
+SPELLED_SIGN = re.compile(rf"{PLUS}|{DIGIT}(?:[\x20,-]{{1,2}}(?={DIGIT}))?", re.I)
+DIGITS["plus"] = "+"
 # A plain "at" is a word of ordinary text, also before a domain: it counts where the address is disguised elsewhere too.
 WRITTEN_OUT = re.compile(
     r"\s*[\[({<]\s*(?P<sign>at|dot|@|\.)\s*[\])}>]\s*"
-    rf"|(?<=[A-Za-z0-9])\s(?P<at>at)\s(?={LABEL}(?:\.{LABEL})*{DOT}(?:{LABEL}(?:\.|{DOT}))*{TOP_LEVEL})"
+    rf"|(?<=[A-Za-z0-9])\s(?P<at>at)\s(?!{NUMBER}{DOT}{NUMBER})(?={LABEL}(?:\.{LABEL})*{DOT}(?:{LABEL}(?:\.|{DOT}))*[A-Za-z][A-Za-z0-9-]+)"
     rf"|(?<=[A-Za-z0-9])\s(?P<maybe_at>at)\s(?={LABEL}\.{LABEL})"
     rf"|(?<=[A-Za-z0-9]){NO_NOUN}\s(?P<dot>dot)\s(?=[A-Za-z0-9])",
     re.I,
@@ -98,11 +103,11 @@ def written_out_signs(latin: str) -> Iterator[tuple[int, int, str]]:
         yield *m.span(), sign
 
 
-def normalise(text: str) -> tuple[str, list[int], list[int]]:
-    """The text without disguises, and for each of its characters the start and end of its source."""
+def normalise(text: str, numbers: bool = True) -> tuple[str, list[int], list[int]]:
+    """The text without disguises (spelled digits only with ``numbers``), and for each of its characters the start and end of its source."""
     latin = text.translate(TO_LATIN)
     edits = [*written_out_signs(latin)]
-    for run in SPELLED.finditer(latin):
+    for run in NUMBERS.finditer(latin) if numbers else ():
         edits += [(run.start() + m.start(), run.start() + m.end(), DIGITS[m[0].lower().rstrip(" ,-")]) for m in SPELLED_SIGN.finditer(run[0])]
     out, starts, ends, at = [], [], [], 0
     for start, end, sign in sorted(edits):
@@ -116,20 +121,24 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
     return "".join(out), starts + [*range(at, len(latin))], ends + [*range(at + 1, len(latin) + 1)]
 
 
-def find_disguised(text: str) -> list[Span]:
-    """Identifiers of the normalised text, in places of the original."""
-    if not (LOOK_ALIKE.search(text) if not text.isascii() else None) and not WRITTEN_OUT.search(text) and not SPELLED.search(text):
-        return []
-    plain, starts, ends = normalise(text)
-    return [(kind, starts[i], ends[j - 1]) for kind, i, j in find_plain(plain)]
+def find_disguised(text: str) -> Iterator[list[Span]]:
+    """Identifiers of the normalised text, in places of the original: with spelled digits as words, then as digits."""
+    look_alikes = not text.isascii() and LOOK_ALIKE.search(text)
+    signs = look_alikes or WRITTEN_OUT.search(text)
+    spelled = SPELLED.search(text.translate(TO_LATIN) if look_alikes else text)
+    for numbers in [False] * bool(signs) + [True] * bool(spelled):
+        plain, starts, ends = normalise(text, numbers)
+        yield [(kind, starts[i], ends[j - 1]) for kind, i, j in find_plain(plain)]
 
 
 def find_all(text: str | None) -> tuple[list[Span], list[Span]]:
     """Plain spans, and all spans, both by kind, then start."""
     plain = find_plain(text or "")
-    added = [s for s in find_disguised(text or "") if not any(s[0] == p[0] and s[1] < p[2] and p[1] < s[2] for p in plain)]
+    found = list(plain)
+    for spans in find_disguised(text or ""):
+        found += [s for s in spans if not any(s[0] == p[0] and s[1] < p[2] and p[1] < s[2] for p in found)]
     order = lambda s: (KINDS.index(s[0]), s[1])
-    return sorted(plain, key=order), sorted(plain + added, key=order)
+    return sorted(plain, key=order), sorted(found, key=order)
 
 
 def mask(text: str | None) -> str | None:
