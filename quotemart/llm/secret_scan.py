@@ -20,7 +20,7 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 STRONG = {"assign": (ASSIGN, 2, 8), "access": (r"AKIA[A-Z0-9]+", 0, 16), "hex": (r"[0-9a-f]{32,}", 0, 32)}
 WEAK = {
     "login": r"(?i:user(?:name)?|login|client_?id|account_?id)[\x22']?\x20*[:=]\x20*[\x22']?[A-Za-z0-9@_.-]{3,}",
-    "blob": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{24,128}(?![A-Za-z0-9+/_-])",
+    "blob": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{24,}",
     "endpoint": r"[a-z][a-z0-9+]{1,11}://[A-Za-z0-9.-]+(?::[0-9]{1,5})?",
 }
 KINDS = [*STRONG, *WEAK]
