@@ -7,10 +7,26 @@ are small enough to compare between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.llm import context_tree, decontamination, mixing, personal_data, quality_classifier, quality_rules, repeated_passages, secret_scan, simhash, url_rules
+from quotemart.llm import (
+    byte_pair_encoding,
+    context_tree,
+    decontamination,
+    fill_in_middle,
+    importance_resampling,
+    mixing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    simhash,
+    url_rules,
+)
 from quotemart.llm.text import spaced_words
 from quotemart.session import cut_lineage
 
@@ -119,3 +135,38 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scored = context_tree.score_texts(docs, ~held_out)
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight under the benchmark's wording, and the rank of the 5 % that are drawn by it."""
+    return importance_resampling.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is arranged for filling in its middle, with digests of the new and of the restored text."""
+    planned = fill_in_middle.plan_arrangements(_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore(fill_in_middle.arranged("text"), "form")
+    return planned.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        fill_in_middle.digest("text", "pieces").alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def encode_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the text that they decode to.
+
+    ``vocabulary`` is a vocabulary file; the default lies in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = byte_pair_encoding.Tokenizer(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = _table(spark, folder, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+    )

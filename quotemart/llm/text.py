@@ -36,3 +36,9 @@ def keep_where(rows: DataFrame, flag: Column) -> DataFrame:
 def bound(value: Column, use) -> Column:
     """``use(value)`` with the value bound to a lambda variable: computed once, however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def seeded_numbers(seed: int, key: Column) -> list[Column]:
+    """Eight numbers below 2 ** 32 from the SHA-256 of ``seed:key``: equal on every run; a null key counts as empty text."""
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(key.cast("string"), F.lit(""))), 256)
+    return [F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long") for i in range(8)]
