@@ -25,7 +25,7 @@ from array import array
 from collections.abc import Iterator
 from itertools import chain
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
@@ -39,10 +39,25 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(rf" ?[^\W_]++(?=[\x00-/:-@\[-`{{-\x7F]|\Z)| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 # Pieces of a chunk, which no token crosses either: contractions, letters, numbers, other signs.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+")
-# Encoded chunks that a task remembers, the longest of them in characters, and judged pairs of tokens.
-CHUNKS_KEPT = 500_000
-CHUNK_CHARS = 40
-PAIRS_KEPT = 300_000
+# Results that a task remembers, of each kind, and the longest text among them.
+KEPT = 200_000
+KEPT_CHARS = 40
+
+
+class Remembered(dict):
+    """A function's results by argument, worked out when first asked for and all forgotten when there are too many."""
+
+    def __init__(self, function):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, argument):
+        result = self.function(argument)
+        if len(argument) <= KEPT_CHARS:
+            if len(self) >= KEPT:
+                self.clear()
+            self[argument] = result
+        return result
 
 
 def byte_characters() -> dict[str, int]:
@@ -55,12 +70,39 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Vocabulary(dict):
-    """Encoder and decoder of one vocabulary; as a mapping, the ids of each chunk of text met lately."""
+@functools.lru_cache(maxsize=4)
+def token_bytes(text: str) -> dict[int, bytes]:
+    """The bytes of every token, special ones included, from the vocabulary as JSON."""
+    spec, byte_of = json.loads(text), byte_characters()
+    plain = {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+    return plain | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
+def decode(ids: list[int], bytes_of: dict[int, bytes]) -> str:
+    return b"".join(map(bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+
+
+class TokenEnds:
+    """An automaton that reads a text and names, at every character, the tokens that end there.
+
+    Its state is the longest end of the text so far that begins a token.
+    """
+
+    def __init__(self, tokens: dict[str, int]):
+        self.tokens = tokens
+        self.beginnings = {token[:n] for token in tokens for n in range(len(token) + 1)}
+
+    def step(self, text: str) -> tuple[str, list[tuple[int, int]]]:
+        """From a state and the next character, joined, to the next state and the tokens that end with it, longest first, with their lengths."""
+        state = next(text[i:] for i in range(len(text) + 1) if text[i:] in self.beginnings)
+        return state, [(self.tokens[state[i:]], len(state) - i) for i in range(len(state)) if state[i:] in self.tokens]
+
+
+class Vocabulary:
+    """Encoder of one vocabulary."""
 
     def __init__(self, text: str):
         """``text``: the vocabulary as JSON, with byte-level pieces and no normalisation."""
-        super().__init__()
         spec = json.loads(text)
         splitter = spec["pre_tokenizer"] or {}
         if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter["use_regex"]:
@@ -71,10 +113,8 @@ class Vocabulary(dict):
         names = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(names)})") if names else None
 
-        byte_of = byte_characters()
+        bytes_of = token_bytes(text)
         ids, merges = spec["model"]["vocab"], spec["model"]["merges"]
-        self.bytes_of = {i: bytes(byte_of[c] for c in token) for token, i in ids.items()}
-        self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
         # The merge that made each token, as its parts and its rank; single bytes have none.
         self.merge_of = {}
         self.parts, self.rank = [None] * (max(ids.values()) + 1), [-1] * (max(ids.values()) + 1)
@@ -85,13 +125,11 @@ class Vocabulary(dict):
                 raise ValueError(f"token {token} has two merges")
             self.merge_of[ids[left], ids[right]] = rank
             self.parts[token], self.rank[token] = (ids[left], ids[right]), rank
-        self.automaton = ahocorasick.Automaton()
-        for token in ids.values():
-            # A token whose own parts would have merged otherwise never occurs.
-            if self.parts[token] is None or self.compatible(*self.parts[token], self.rank[token]):
-                self.automaton.add_word(self.bytes_of[token].decode("latin-1"), (token, len(self.bytes_of[token])))
-        self.automaton.make_automaton()
-        self.may_follow = functools.lru_cache(PAIRS_KEPT)(self.compatible)
+        # A token whose own parts would have merged otherwise never occurs.
+        usable = (t for t in ids.values() if self.parts[t] is None or self.compatible(*self.parts[t], self.rank[t]))
+        self.steps = Remembered(TokenEnds({bytes_of[t].decode("latin-1"): t for t in usable}).step)
+        self.apart = Remembered(lambda pair: self.compatible(*pair))
+        self.chunks = Remembered(self.encode_chunk)
         self.known_characters = set()
         self.library_splitter = ByteLevel(add_prefix_space=False)
 
@@ -116,14 +154,18 @@ class Vocabulary(dict):
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece, from the last token of each of its prefixes."""
-        text = piece.encode().decode("latin-1")
-        last, start = [-1] * (len(text) + 1), [0] * (len(text) + 1)
-        for end, (token, length) in self.automaton.iter(text):
-            end += 1
-            before = end - length
-            if last[end] < 0 and (before == 0 or self.may_follow(last[before], token)):
-                last[end], start[end] = token, before
-        ids, at = [], len(text)
+        last, start, state = [-1], [0], ""
+        steps, apart = self.steps, self.apart
+        for end, byte in enumerate(piece.encode().decode("latin-1"), 1):
+            state, ending = steps[state + byte]
+            for token, length in ending:
+                before = end - length
+                # One of the tokens is right, so a single byte, the last of them, needs no test.
+                if length == 1 or before == 0 or apart[last[before], token]:
+                    last.append(token)
+                    start.append(before)
+                    break
+        ids, at = [], len(last) - 1
         while at:
             ids.append(last[at])
             at = start[at]
@@ -141,13 +183,8 @@ class Vocabulary(dict):
             return PIECE.findall(chunk)
         return [chunk[start:end] for _, (start, end) in self.library_splitter.pre_tokenize_str(chunk)]
 
-    def __missing__(self, chunk: str) -> list[int]:
-        ids = [i for piece in self.pieces(chunk) for i in self.encode_piece(piece)]
-        if len(chunk) <= CHUNK_CHARS:
-            if len(self) >= CHUNKS_KEPT:
-                self.clear()
-            self[chunk] = ids
-        return ids
+    def encode_chunk(self, chunk: str) -> tuple[int, ...]:
+        return tuple(i for piece in self.pieces(chunk) for i in self.encode_piece(piece))
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
@@ -155,12 +192,9 @@ class Vocabulary(dict):
             if place % 2:
                 ids.append(self.special[part])
             else:
-                ids.extend(chain.from_iterable(map(self.__getitem__, CHUNK.findall(part))))
+                ids.extend(chain.from_iterable(map(self.chunks.__getitem__, CHUNK.findall(part))))
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-
 
 @functools.lru_cache(maxsize=4)
 def vocabulary(text: str) -> Vocabulary:
@@ -201,8 +235,10 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            words = vocabulary(file.value)
+            bytes_of = token_bytes(file.value)
             for rows in batches:
-                yield pa.array([words.decode(row.as_py() or []) for row in rows], pa.string())
+                ids = rows.flatten().to_numpy().tolist()
+                ends = np.cumsum(rows.value_lengths().fill_null(0)).tolist()
+                yield pa.array([decode(ids[a:b], bytes_of) for a, b in zip([0, *ends], ends)], pa.string())
 
         return text_of(ids)

@@ -147,7 +147,8 @@ def test_tokens_equal_the_library(spark, folder, empty, vocabulary_file):
 
 def test_random_pieces_equal_the_library(vocabulary_file):
     with open(vocabulary_file, encoding="utf-8") as file:
-        words = byte_pair_encoding.Vocabulary(file.read())
+        spec = file.read()
+    words, bytes_of = byte_pair_encoding.Vocabulary(spec), byte_pair_encoding.token_bytes(spec)
     library = Tokenizer.from_file(vocabulary_file)
     rng = random.Random(11)
     alphabets = ["ab", "aeinrst", "=-_ ", "".join(map(chr, range(32, 127))), "é漢՘\U00010940\U0001f600 \n"]
@@ -155,4 +156,4 @@ def test_random_pieces_equal_the_library(vocabulary_file):
         text = "".join(rng.choices(rng.choice(alphabets), k=rng.randrange(60)))
         ids = list(words.encode(text))
         assert ids == library.encode(text, add_special_tokens=False).ids, text
-        assert words.decode(ids) == text
+        assert byte_pair_encoding.decode(ids, bytes_of) == text
