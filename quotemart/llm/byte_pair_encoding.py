@@ -23,7 +23,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ CHUNK = re.compile(rf" ?[^\W_]++(?=[\x00-/:-@\[-`{{-\x7F]|\Z)| ?[^{WHITE}]+|[{WH
 # Pieces of a chunk, which no token crosses either: contractions, letters, numbers, other signs.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+")
 # Results that a task remembers, of each kind, and the longest text among them.
-KEPT = 200_000
+KEPT = 500_000
 KEPT_CHARS = 40
 
 
@@ -186,14 +186,12 @@ class Vocabulary:
     def encode_chunk(self, chunk: str) -> tuple[int, ...]:
         return tuple(i for piece in self.pieces(chunk) for i in self.encode_piece(piece))
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for place, part in enumerate(self.special_pattern.split(text) if self.special_pattern else [text]):
-            if place % 2:
-                ids.append(self.special[part])
-            else:
-                ids.extend(chain.from_iterable(map(self.chunks.__getitem__, CHUNK.findall(part))))
-        return ids
+    def encode(self, text: str) -> Iterator[int]:
+        """Ids of a text: chunks between special tokens, and those tokens, in turn."""
+        parts = self.special_pattern.split(text) if self.special_pattern else [text]
+        plain = (map(self.chunks.__getitem__, CHUNK.findall(part)) for part in parts[::2])
+        special = ([(self.special[part],)] for part in parts[1::2])
+        return chain.from_iterable(chain.from_iterable(chain.from_iterable(zip_longest(plain, special, fillvalue=()))))
 
 
 @functools.lru_cache(maxsize=4)
