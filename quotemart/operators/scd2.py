@@ -11,9 +11,10 @@ Two forms are provided:
 
 * ``snapshot_step`` applies one load to a stored snapshot: one full outer join
   of the open versions with the load on the security id.
-* ``replay_snapshot`` rebuilds the whole history from every load at once as a
+* ``apply_loads`` applies any number of later loads to a snapshot at once as a
   gaps-and-islands computation, partitioned by security id. It equals applying
   the loads one after another with ``snapshot_step`` but needs no loop.
+  ``replay_snapshot`` does so from an empty snapshot.
 """
 
 from __future__ import annotations
@@ -111,40 +112,55 @@ def _differs(cols: list[str], left: str, right: str) -> Column:
     return out
 
 
-def numbered_loads(rows: DataFrame) -> DataFrame:
-    """Accepted loads of distinct state rows: ``load_ts``, order ``load_idx``, following ``next_load_ts``.
+def accepted_loads(rows: DataFrame) -> list[_dt.datetime]:
+    """Times of the loads of distinct state rows that can be applied, in order.
 
     A load that gives one security two different states is refused. One
-    aggregate per load night is collected; the
-    numbering happens on that short list, so no window runs over an
-    unpartitioned table.
+    aggregate per load night is collected; the numbering happens on that short
+    list, so no window runs over an unpartitioned table.
     """
     per_load = rows.groupBy("extracted_at").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("security_id").alias("keys")
     )
-    got = per_load.collect()
-    times = sorted(r["extracted_at"] for r in got if r["n"] == r["keys"])
-    numbered = [(t, i + 1, times[i + 1] if i + 1 < len(times) else None) for i, t in enumerate(times)]
-    schema = "load_ts timestamp, load_idx int, next_load_ts timestamp"
-    return rows.sparkSession.createDataFrame(numbered, schema)
+    return sorted(r["extracted_at"] for r in per_load.collect() if r["n"] == r["keys"])
 
 
 def replay_snapshot(states: DataFrame, tracked: list[str] | None = None) -> DataFrame:
-    """Type 2 snapshot from the state rows of many loads (``listing_states``).
+    """Type 2 snapshot from the state rows of many loads (``listing_states``), see ``apply_loads``."""
+    return apply_loads(states.sparkSession.createDataFrame([], SNAPSHOT), states, tracked)
+
+
+def apply_loads(snapshot: DataFrame, states: DataFrame, tracked: list[str] | None = None) -> DataFrame:
+    """``snapshot`` after the state rows of many loads, all later than its own.
 
     Each distinct ``extracted_at`` is one load, applied in increasing order.
     Exact duplicate rows count once; a load that gives one security two
     different states is refused as a whole (it changes nothing), like
     ``snapshot_step``. Rows without a security id cannot be versioned and are
-    left out.
+    left out. Columns that the snapshot has beyond its own schema are tracked
+    too and must be in ``states``.
     """
     spark = states.sparkSession
-    tracked = list(TRACKED_COLUMNS if tracked is None else tracked)
-    rows = keyed_state(states)
+    added = [c for c in snapshot.columns if c not in SNAPSHOT_COLUMNS]
+    tracked = list(TRACKED_COLUMNS + added if tracked is None else tracked)
+    state_columns = STATE_COLUMNS + added
+    rows = keyed_state(states.select(*state_columns))
 
-    loads = numbered_loads(rows)
+    times = accepted_loads(rows)
+    numbered = [(t, i + 1, times[i + 1] if i + 1 < len(times) else None) for i, t in enumerate(times)]
+    loads = spark.createDataFrame(numbered, "load_ts timestamp, load_idx int, next_load_ts timestamp")
     rows = rows.join(F.broadcast(loads), rows["extracted_at"] == loads["load_ts"])
 
+    # The open versions stand before the first load; they keep their identity and may only end.
+    identity = ["version_id", "valid_from", "snapshot_updated_at"]
+    opened = snapshot.where(F.col("valid_to") == open_ts()).select(
+        *state_columns,
+        F.lit(0).alias("load_idx"),
+        F.lit(times[0] if times else None).cast("timestamp").alias("next_load_ts"),
+        F.struct(*identity).alias("_kept"),
+    )
+    rows = opened.unionByName(rows, allowMissingColumns=True)
+
     by_security = Window.partitionBy("security_id").orderBy("load_idx")
     starts = F.lag("load_idx").over(by_security).isNull() | (
         F.lag("load_idx").over(by_security) != F.col("load_idx") - 1
@@ -155,20 +171,21 @@ def replay_snapshot(states: DataFrame, tracked: list[str] | None = None) -> Data
     numbered = flagged.withColumn(
         "_version", F.sum("_start").over(by_security.rowsBetween(Window.unboundedPreceding, 0))
     )
-    first = F.min_by(F.struct(*[F.col(c) for c in STATE_COLUMNS]), F.col("load_idx"))
+    first = F.min_by(F.struct(*state_columns, "_kept", "load_ts"), F.col("load_idx"))
     versions = numbered.groupBy("security_id", "_version").agg(
         first.alias("_first"),
-        F.min("load_ts").alias("valid_from"),
         F.max_by(F.col("next_load_ts"), F.col("load_idx")).alias("_ends_at"),
     )
-    return versions.select(
-        version_id("security_id", "valid_from", spark).alias("version_id"),
+    versions = versions.withColumn("valid_from", F.coalesce("_first._kept.valid_from", "_first.load_ts"))
+    changed = versions.select(
+        F.coalesce("_first._kept.version_id", version_id("security_id", "valid_from", spark)).alias("version_id"),
         "security_id",
-        *[F.col(f"_first.{c}").alias(c) for c in STATE_COLUMNS if c != "security_id"],
+        *[F.col(f"_first.{c}").alias(c) for c in state_columns if c != "security_id"],
         "valid_from",
         F.coalesce(F.col("_ends_at"), open_ts()).alias("valid_to"),
-        F.col("valid_from").alias("snapshot_updated_at"),
-    ).select(*SNAPSHOT_COLUMNS)
+        F.coalesce("_first._kept.snapshot_updated_at", "valid_from").alias("snapshot_updated_at"),
+    )
+    return snapshot.where(F.col("valid_to") != open_ts()).unionByName(changed.select(*snapshot.columns))
 
 
 def keyed_state(state: DataFrame) -> DataFrame:

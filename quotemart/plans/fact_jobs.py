@@ -5,12 +5,19 @@ checks the result against the fact's contract (and the stored table's schema),
 writes it, and then runs the quality gate on what was written. A failed error
 check raises after the write: the rows are stored for inspection but the run
 stops before anything downstream (such as an export) happens.
+
+A window refresh replaces several partitions, one after another, and may die in
+between. It therefore first stores the merged window in a folder of its own beside
+the fact's partitions (``_refreshes/run=...``) and removes that folder only when all
+partitions are replaced. ``recover_refreshes`` finishes what a dead run has left; the
+next refresh does so by itself.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +80,8 @@ class FactLayout:
 
 
 DAILY = FactLayout("day")
+# Marker of a staged window whose partitions have all been replaced.
+PUBLISHED = "_PUBLISHED"
 
 
 @dataclasses.dataclass
@@ -201,6 +210,77 @@ def full_build(
     return FactRun(fact_path, None, report)
 
 
+def stage_refresh(
+    spark: SparkSession,
+    raw_history: DataFrame,
+    raw_splits: DataFrame,
+    fact_path: str,
+    exchange: str,
+    run_ts: _dt.datetime,
+    start: _dt.date,
+    layout: FactLayout = DAILY,
+) -> str | None:
+    """Store the merged partitions of a window refresh and return their folder; the fact itself stays as it is.
+
+    None means that the window has no history row. Repeated new keys raise
+    ``DuplicateSourceKeys`` and leave nothing to recover.
+    """
+    updates = build_fact_rows(staging.reload_window(raw_history, "dt", start), raw_splits, exchange, run_ts)
+    updates = enforce_contract(updates, FACT_PRICE_DAILY, stored_fact_schema(spark, fact_path, layout))
+    # The window's new rows are computed once; the checks and the merge read the stored copy.
+    work = work_dir(spark, "fact-window")
+    try:
+        updates.write.mode("errorifexists").parquet(work)
+        updates = spark.read.schema(FACT_PRICE_DAILY).parquet(work)
+        assert_unique_keys(updates, "price_key")
+        updates = layout.with_partition(updates)
+        touched = touched_partitions(updates, layout.partition_col)
+        if not touched:
+            return None
+        stored = read_partitions(spark, fact_path, layout, touched)
+        merged = merge_window(stored, updates, touched, partition_col=layout.partition_col)
+        staged = f"{_refreshes(fact_path)}/run={run_ts.astimezone(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        merged.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(staged)
+        return staged
+    finally:
+        tables.remove_own(spark, work)
+
+
+def publish_refresh(spark: SparkSession, staged: str, fact_path: str, layout: FactLayout = DAILY) -> None:
+    """Replace the fact's partitions by the staged ones; doing so again changes nothing."""
+    if not tables.is_complete(spark, fact_path):
+        # Only a complete store gets a staged window, so it may not be taken for an empty one now.
+        tables.mark(spark, f"{fact_path.rstrip('/')}/_SUCCESS")
+    layout.write(spark.read.schema(FACT_PRICE_DAILY).parquet(staged), fact_path, dynamic=True)
+    tables.mark(spark, f"{staged}/{PUBLISHED}")
+
+
+def _refreshes(fact_path: str) -> str:
+    return f"{fact_path.rstrip('/')}/_refreshes"
+
+
+def unfinished_refreshes(spark: SparkSession, fact_path: str) -> list[str]:
+    """Staged windows of runs that died while they replaced partitions, oldest first.
+
+    A run that died before its window was stored whole has changed nothing and is not listed.
+    """
+    folders = [f"{_refreshes(fact_path)}/{name}" for name in tables.list_dirs(spark, _refreshes(fact_path))]
+    return [f for f in folders if tables.is_complete(spark, f) and not tables.path_exists(spark, f"{f}/{PUBLISHED}")]
+
+
+def recover_refreshes(spark: SparkSession, fact_path: str, layout: FactLayout = DAILY) -> list[str]:
+    """Finish every refresh that died while it replaced partitions; return the staged windows used.
+
+    Only staged rows are written, so the result is what the dead run would have
+    stored, whichever partitions it had replaced and whatever history has landed
+    since. The staged rows stay, marked as published.
+    """
+    unfinished = unfinished_refreshes(spark, fact_path)
+    for staged in unfinished:
+        publish_refresh(spark, staged, fact_path, layout)
+    return unfinished
+
+
 def refresh_window(
     spark: SparkSession,
     raw_history: DataFrame,
@@ -219,9 +299,10 @@ def refresh_window(
     Without ``start`` the bound is the stored maximum day minus ``window_days``;
     an empty store gets a full build. Only window partitions of the history and
     of the stored fact are read, duplicate new keys fail the job before any
-    write, the merged partitions are staged in a fresh folder (a failed write can
-    be replayed from there) and then replace exactly the touched days.
+    write, the merged partitions are staged (a dead run is finished from there, see
+    ``recover_refreshes``) and then replace exactly the touched days.
     """
+    recover_refreshes(spark, fact_path, layout)
     exists = tables.is_complete(spark, fact_path)
     if start is None and exists:
         last = stored_last_day(spark, fact_path, layout)
@@ -231,23 +312,11 @@ def refresh_window(
         run.note = "store was empty: full build"
         return run
 
-    updates = build_fact_rows(staging.reload_window(raw_history, "dt", start), raw_splits, exchange, run_ts)
-    updates = enforce_contract(updates, FACT_PRICE_DAILY, stored_fact_schema(spark, fact_path, layout))
-    # The window's new rows are computed once and staged; the checks and the merge read the staged copy.
-    work = work_dir(spark, "fact-window")
-    updates.write.mode("errorifexists").parquet(f"{work}/updates")
-    updates = spark.read.schema(FACT_PRICE_DAILY).parquet(f"{work}/updates")
-    assert_unique_keys(updates, "price_key")
-    updates = layout.with_partition(updates)
-    touched = touched_partitions(updates, layout.partition_col)
-    if not touched:
+    staged = stage_refresh(spark, raw_history, raw_splits, fact_path, exchange, run_ts, start, layout)
+    if staged is None:
         return FactRun(fact_path, start, skipped=True, note="no history rows in the window")
-    stored = read_partitions(spark, fact_path, layout, touched)
-    merged = merge_window(stored, updates, touched, partition_col=layout.partition_col)
-
-    merged.write.mode("errorifexists").parquet(f"{work}/merged")
-    staged = spark.read.schema(FACT_PRICE_DAILY).parquet(f"{work}/merged")
-    layout.write(staged, fact_path, dynamic=True)
+    publish_refresh(spark, staged, fact_path, layout)
+    tables.remove_own(spark, staged)
 
     report = None
     if dim is not None:

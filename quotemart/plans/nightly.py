@@ -6,6 +6,10 @@
 * ``nightly_dimension`` applies the night's listing load to the snapshot,
   rebuilds the dimension and gates it.
 
+* ``price_night`` and ``reference_night`` are whole nights from the fetched pages on:
+  they land, check, refresh or apply, and gate. A night whose checks fail leaves the
+  marts as they were, and a night that is run again changes only run times.
+
 The fact and the dimension fail independently: each raises its own gate error
 after its mart is stored, so nothing downstream exports a failed mart.
 
@@ -21,11 +25,12 @@ import argparse
 import dataclasses
 import datetime as _dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemart.operators import boards
 from quotemart.plans import dimension_jobs, fact_jobs, load_jobs
-from quotemart.schemas import DIM_SECURITY
+from quotemart.schemas import DIM_SECURITY, RAW_HISTORY, RAW_LISTING
 from quotemart.sources import raw
 
 UTC = _dt.timezone.utc
@@ -80,6 +85,90 @@ def current_dimension(spark: SparkSession, wh: Warehouse):
     return spark.read.schema(DIM_SECURITY).parquet(wh.dimension)
 
 
+class NightRefused(RuntimeError):
+    """The landed rows must not reach a mart, which stays as it was."""
+
+
+@dataclasses.dataclass
+class PriceNight:
+    """What a price night did; ``refresh`` is None when there was nothing to refresh from."""
+
+    landed: load_jobs.LoadReport
+    second_board_rows: int = 0
+    refresh: fact_jobs.FactRun | None = None
+
+
+def price_night(
+    spark: SparkSession,
+    pages: DataFrame,
+    raw_history: str,
+    raw_splits: DataFrame,
+    raw_listing: DataFrame,
+    wh: Warehouse,
+    run_ts: _dt.datetime,
+    date_from: _dt.date | None = None,
+    date_till: _dt.date | None = None,
+    dim: DataFrame | None = None,
+    raise_on_error: bool = True,
+) -> PriceNight:
+    """Land the fetched trade days, check them, refresh the fact from six days before and gate it.
+
+    ``raw_history`` is the folder of the landed history. Only rows of a security's
+    main board enter the fact; the others are counted. Without dates every day of the
+    pages is loaded. A landed row without a ticker, or two different rows of the window
+    with one price key, refuse the night before the fact is touched.
+    """
+    days = pages.where(F.col("endpoint") == "history").agg(F.min("req_date"), F.max("req_date")).first()
+    date_from, date_till = date_from or days[0], date_till or days[1]
+    landed = load_jobs.land_history(spark, pages, raw_history, run_ts, date_from, date_till)
+    if not landed.written:
+        return PriceNight(landed)
+    history = raw.read_raw(spark, raw_history, RAW_HISTORY)
+    tonight = history.where(F.col("dt").between(F.lit(date_from), F.lit(date_till)))
+    keyless = tonight.where((F.col("_extracted_at") == F.lit(run_ts)) & F.col("SECID").isNull()).count()
+    if keyless:
+        raise NightRefused(f"{keyless} landed rows have no ticker")
+    refresh = fact_jobs.refresh_window(
+        spark,
+        boards.main_board_rows(history, raw_listing),
+        raw_splits,
+        wh.fact,
+        wh.exchange,
+        run_ts,
+        start=nightly_window_start(date_from),
+        dim=dim,
+        raise_on_error=raise_on_error,
+        layout=wh.layout,
+    )
+    return PriceNight(landed, boards.second_board_rows(tonight, raw_listing).count(), refresh)
+
+
+def reference_night(
+    spark: SparkSession,
+    pages: DataFrame,
+    landing: str,
+    stored_listing: DataFrame,
+    wh: Warehouse,
+    run_ts: _dt.datetime,
+    fact: DataFrame | None = None,
+    raise_on_error: bool = True,
+) -> list | None:
+    """Land the fetched listings, apply them as one load and rebuild the dimension; returns the gate's report.
+
+    ``landing`` holds each board's current listing. A board without an answer tonight
+    keeps its newest rows among ``stored_listing``, all loads so far. A refused listing
+    leaves snapshot and dimension as they were. After a crash the same call completes
+    the night.
+    """
+    answered = pages.where((F.col("endpoint") == "listing") & (F.col("http_status") == 200) & F.col("body").isNotNull())
+    load_jobs.land_listing(spark, answered, landing, run_ts)
+    landed = raw.read_raw(spark, landing, RAW_LISTING).where(F.col("_extracted_at") == F.lit(run_ts))
+    tonight = dimension_jobs.tonights_listing(landed, stored_listing, run_ts)
+    dimension_jobs.apply_load(spark, tonight, wh.snapshot, wh.exchange, run_ts)
+    accepted = sorted(r[0] for r in tonight.select("board").distinct().collect())
+    return dimension_jobs.rebuild_dimension(spark, wh.snapshot, wh.dimension, run_ts, wh.exchange, accepted, fact, raise_on_error)
+
+
 def nightly_fact(
     spark: SparkSession, raw_root: str, wh: Warehouse, run_date: _dt.date, run_ts: _dt.datetime
 ) -> fact_jobs.FactRun:
@@ -103,9 +192,9 @@ def nightly_dimension(spark: SparkSession, raw_root: str, wh: Warehouse, run_ts:
     latest = listing.agg(F.max("_extracted_at")).first()[0]
     tonight = listing.where(F.col("_extracted_at") == F.lit(latest))
     dimension_jobs.apply_load(spark, tonight, wh.snapshot, wh.exchange, latest)
-    boards = sorted(r[0] for r in listing.select("board").where(F.col("board").isNotNull()).distinct().collect())
+    accepted = sorted(r[0] for r in listing.select("board").where(F.col("board").isNotNull()).distinct().collect())
     fact = fact_jobs.read_fact(spark, wh.fact, wh.layout)
-    return dimension_jobs.rebuild_dimension(spark, wh.snapshot, wh.dimension, run_ts, wh.exchange, boards, fact)
+    return dimension_jobs.rebuild_dimension(spark, wh.snapshot, wh.dimension, run_ts, wh.exchange, accepted, fact)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -115,6 +115,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that the calling job has made in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """Schema of a stored table, or None when nothing complete is stored there."""
     if not is_complete(spark, path):
@@ -125,9 +137,19 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
 # ---------------------------------------------------------------- versioned state
 
 
-def _state_name(run_ts: _dt.datetime) -> str:
+STATE_TIME = "%Y%m%dT%H%M%S%f"
+
+
+def _state_name(run_ts: _dt.datetime, number: int) -> str:
+    """State names sort by load time, then by number."""
     ts = run_ts.astimezone(_dt.timezone.utc) if run_ts.tzinfo else run_ts
-    return f"state={ts.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    return f"state={ts.strftime(STATE_TIME)}-v{number:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def state_time(path: str) -> _dt.datetime:
+    """The load time that a state folder was written for."""
+    stamp = path.rstrip("/").rsplit("state=", 1)[1].split("-")[0]
+    return _dt.datetime.strptime(stamp, STATE_TIME).replace(tzinfo=_dt.timezone.utc)
 
 
 def write_new_state(df: DataFrame, root: str, run_ts: _dt.datetime) -> str:
@@ -136,16 +158,16 @@ def write_new_state(df: DataFrame, root: str, run_ts: _dt.datetime) -> str:
     Earlier states are never touched, so a failed write leaves the last good
     state readable and can simply be run again.
     """
-    path = f"{root.rstrip('/')}/{_state_name(run_ts)}"
+    path = f"{root.rstrip('/')}/{_state_name(run_ts, len(list_dirs(df.sparkSession, root)))}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def latest_state_path(spark: SparkSession, root: str) -> str | None:
-    """The newest complete state folder under ``root``, or None."""
+def latest_state_path(spark: SparkSession, root: str, before: _dt.datetime | None = None) -> str | None:
+    """The newest complete state folder under ``root``, or None; with ``before`` only states of earlier loads count."""
     for name in reversed(list_dirs(spark, root)):
         candidate = f"{root.rstrip('/')}/{name}"
-        if name.startswith("state=") and is_complete(spark, candidate):
+        if name.startswith("state=") and is_complete(spark, candidate) and (before is None or state_time(candidate) < before):
             return candidate
     return None
 
