@@ -204,7 +204,9 @@ def score_texts(docs: DataFrame, learn, doc_id: str = "doc_id", text: str = "tex
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    id_type = docs.schema[doc_id].dataType
+    # Ids go through Python as text, which holds every number exactly, also beside nulls.
+    docs = docs.select(F.col(doc_id).cast("string").alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(size // block_bytes + 1)).cast("int")
     docs = docs.withColumn("block", block)
@@ -243,6 +245,6 @@ def score_texts(docs: DataFrame, learn, doc_id: str = "doc_id", text: str = "tex
     def score(part: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         return score_block(part, found, depth, tokens, vocabulary)
 
-    schema = "id long, learn boolean, n_tokens long, n_known long, base_score double, score double"
+    schema = "id string, learn boolean, n_tokens long, n_known long, base_score double, score double"
     scored = docs.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, schema)
-    return scored.withColumnRenamed("id", doc_id).withColumn("train_tokens", F.lit(tokens).cast("long"))
+    return scored.withColumn("id", F.col("id").cast(id_type)).withColumnRenamed("id", doc_id).withColumn("train_tokens", F.lit(tokens).cast("long"))

@@ -7,16 +7,19 @@ it stands for. What is found there is mapped back to the source.
 
 Defined results: null and empty texts have no spans, and masking leaves them as
 they are; repeated rows get equal spans; a disguised identifier is added only
-where no plain one of its kind overlaps it.
+where no plain one of its kind overlaps it. The time grows with a text's length,
+however much white space or however many identifiers it has.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemart.session import ship_package
 
@@ -53,7 +56,7 @@ SPELLED_SIGN = re.compile(rf"{PLUS}|{DIGIT}(?:[\x20,-]{{1,2}}(?={DIGIT}))?", re.
 DIGITS["plus"] = "+"
 # A plain "at" is a word of ordinary text, also before a domain: it counts where the address is disguised elsewhere too.
 WRITTEN_OUT = re.compile(
-    r"\s*[\[({<]\s*(?P<sign>at|dot|@|\.)\s*[\])}>]\s*"
+    r"[\[({<]\s*(?P<sign>at|dot|@|\.)\s*[\])}>]\s*"
     rf"|(?<=[A-Za-z0-9])\s(?P<at>at)\s(?!{NUMBER}{DOT}{NUMBER})(?={LABEL}(?:\.{LABEL})*{DOT}(?:{LABEL}(?:\.|{DOT}))*[A-Za-z][A-Za-z0-9-]+)"
     rf"|(?<=[A-Za-z0-9])\s(?P<maybe_at>at)\s(?={LABEL}\.{LABEL})"
     rf"|(?<=[A-Za-z0-9]){NO_NOUN}\s(?P<dot>dot)\s(?=[A-Za-z0-9])",
@@ -93,14 +96,19 @@ def find_plain(text: str) -> list[Span]:
 
 
 def written_out_signs(latin: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and sign of each written-out "at" and "dot"."""
+    """Start, end and sign of each written-out "at" and "dot", with the white space around a bracketed one."""
     name = None  # where the part behind the last dot starts
+    end = 0
     for m in WRITTEN_OUT.finditer(latin):
+        start, free = m.start(), end
+        while m["sign"] and start > free and latin[start - 1].isspace():
+            start -= 1
+        end = m.end()
         if m["maybe_at"] and not (name is not None and NAME_END.fullmatch(latin, name, m.start())):
             continue
         sign = "@" if (m["sign"] or m["at"] or m["maybe_at"] or m["dot"]).lower() in ("at", "@") else "."
         name = m.end() if sign == "." else None
-        yield *m.span(), sign
+        yield start, end, sign
 
 
 def normalise(text: str, numbers: bool = True) -> tuple[str, list[int], list[int]]:
@@ -131,12 +139,24 @@ def find_disguised(text: str) -> Iterator[list[Span]]:
         yield [(kind, starts[i], ends[j - 1]) for kind, i, j in find_plain(plain)]
 
 
+def beside(spans: list[Span], found: list[Span]) -> list[Span]:
+    """The spans that overlap none of their kind among ``found``, which do not overlap each other."""
+    taken = {kind: sorted((s[1], s[2]) for s in found if s[0] == kind) for kind in KINDS}
+
+    def free(span: Span) -> bool:
+        kind, start, end = span
+        before = bisect_left(taken[kind], (end,)) - 1
+        return before < 0 or taken[kind][before][1] <= start
+
+    return [s for s in spans if free(s)]
+
+
 def find_all(text: str | None) -> tuple[list[Span], list[Span]]:
     """Plain spans, and all spans, both by kind, then start."""
     plain = find_plain(text or "")
     found = list(plain)
     for spans in find_disguised(text or ""):
-        found += [s for s in spans if not any(s[0] == p[0] and s[1] < p[2] and p[1] < s[2] for p in found)]
+        found += beside(spans, found)
     order = lambda s: (KINDS.index(s[0]), s[1])
     return sorted(plain, key=order), sorted(found, key=order)
 
@@ -154,28 +174,29 @@ def mask(text: str | None) -> str | None:
     return "".join(out) + text[at:]
 
 
-def _rows(docs: DataFrame, text: str, results: dict[str, str], judge) -> DataFrame:
-    """``docs`` with columns made from each text; ``results`` names them with their types."""
-    ship_package(docs.sparkSession)
-    docs = docs.drop(*[c for c in results if c != text])
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in results)
-    schema = ", ".join(filter(None, [kept, *[f"`{k}` {v}" for k, v in results.items()]]))
-
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            made = [judge(t) for t in batch[text]]
-            rest = batch.drop(columns=[c for c in results if c in batch])
-            yield rest.assign(**{c: pd.Series([m[i] for m in made], dtype=object, index=batch.index) for i, c in enumerate(results)})
-
-    return docs.mapInPandas(each, schema)
+SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with plain_spans and all_spans: arrays of (kind, start, end), end exclusive, in characters."""
-    kind = "array<struct<kind:string,start:int,end:int>>"
-    return _rows(docs, text, {"plain_spans": kind, "all_spans": kind}, find_all)
+    ship_package(docs.sparkSession)
+    names = ["plain_spans", "all_spans"]
+
+    @F.arrow_udf("struct<{0}:{2},{1}:{2}>".format(*names, "array<struct<kind:string,start:int,end:int>>"))
+    def find(texts: pa.Array) -> pa.Array:
+        found = [[[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in find_all(t.as_py())] for t in texts]
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], SPANS) for i in range(2)], names)
+
+    docs = docs.drop(*names)
+    return docs.withColumn("_found", find(text)).select(*docs.columns, "_found.*")
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with personal data in the text column masked; the other columns stay, in their order."""
-    return _rows(docs, text, {text: "string"}, lambda t: (mask(t),)).select(*docs.columns)
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array) -> pa.Array:
+        return pa.array([mask(t.as_py()) for t in texts], pa.string())
+
+    return docs.withColumn(text, masked(text))

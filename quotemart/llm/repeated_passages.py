@@ -31,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -162,11 +163,11 @@ def _thinned(found: Iterator[tuple[int, Columns]]) -> Iterator[pd.DataFrame]:
 def packed(docs: DataFrame) -> DataFrame:
     """id and packed: the text's bytes, compressed for the way through a shuffle."""
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "packed": [zstandard.compress((t or "").encode()) for t in batch["text"]]})
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([zstandard.compress((t.as_py() or "").encode()) for t in texts], pa.binary())
 
-    return docs.mapInPandas(pack, "id long, packed binary")
+    return docs.select("id", pack("text").alias("packed"))
 
 
 WINDOW_ROWS = "bucket long, content long, first long, id long, again boolean"
@@ -219,11 +220,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     placed = rows.where("id IS NOT NULL AND text IS NOT NULL").join(bounded_broadcast(unplaced), "id", "left_anti")
     late = repeated_windows(placed, length).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("late"))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            kept = [_cut_out(zstandard.decompress(t), r, length) for t, r in zip(batch["packed"], batch["late"])]
-            sizes = [len(k) + n for k, n, _ in kept]
-            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "n_bytes": sizes, "n_removed": [k[1] for k in kept], "n_spans": [k[2] for k in kept], "kept": [k[0] for k in kept]})
+    @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
+    def cut(texts: pa.Array, late: pa.Array) -> pa.Array:
+        kept = [_cut_out(zstandard.decompress(t.as_py()), r.as_py(), length) for t, r in zip(texts, late)]
+        columns = [[len(k) + n for k, n, _ in kept], [n for _, n, _ in kept], [n for *_, n in kept]]
+        arrays = [pa.array(c, pa.int64()) for c in columns] + [pa.array([k for k, *_ in kept], pa.binary())]
+        return pa.StructArray.from_arrays(arrays, ["n_bytes", "n_removed", "n_spans", "kept"])
 
-    schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return packed(rows).join(late, "id", "left").mapInPandas(cut, schema).withColumnRenamed("id", doc_id)
+    result = packed(rows).join(late, "id", "left").select("id", cut("packed", "late").alias("_cut"))
+    return result.select(F.col("id").alias(doc_id), "_cut.*")

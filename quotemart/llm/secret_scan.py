@@ -27,32 +27,34 @@ KINDS = [*STRONG, *WEAK]
 SCOPE = 300
 
 
-def match_spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
-    """(start, end) in characters of a pattern's matches whose ``group`` has ``least`` characters or more.
+def _matches(text: Column, rank: int, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
+    """All matches of a kind's pattern in order: their lengths, those of the gaps before them, and whether ``group`` has ``least`` characters."""
+    gaps, found = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
-    Splitting at the matches gives the gaps between them, so their lengths add up to the places.
-    """
-    pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    none = F.array().cast("array<struct<start:int,end:int>>")
-
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        long_enough = F.length(F.regexp_extract(pair["match"], pattern, group)) >= least if group or least else F.lit(True)
-        found = F.when(pair["match"].isNotNull() & long_enough, F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(none)
-        return F.struct(F.coalesce(end, start).alias("at"), F.concat(state["found"], found).alias("found"))
-
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
+    def measured(match: Column, i: Column) -> Column:
+        counts = F.length(F.regexp_extract(match, pattern, group)) >= least if group or least else F.lit(True)
+        return F.struct(
+            F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), i.alias("i"), F.length(match).alias("size"), counts.alias("counts")
+        )
 
+    with_gaps = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(found, measured).alias("match"))
+    return F.filter(with_gaps, lambda m: m["match"].isNotNull())
 
-def _parts(text: Column) -> Column:
-    """All candidates of a text: start, rank of the kind, kind, end."""
-    every = {k: match_spans(text, *v) for k, v in STRONG.items()} | {k: match_spans(text, v) for k, v in WEAK.items()}
-    return F.concat(*[F.transform(spans, _name(i, kind)) for i, (kind, spans) in enumerate(every.items())])
 
+def _parts(docs: DataFrame, doc_id: str, body: Column, mark: Column) -> DataFrame:
+    """All candidates of every text: _id, _mark, start, rank of the kind, kind, end.
 
-def _name(rank: int, kind: str):
-    return lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end"))
+    A match ends where the gaps and matches up to it add up to.
+    """
+    patterns = {k: v for k, v in STRONG.items()} | {k: (v,) for k, v in WEAK.items()}
+    every = F.concat(*[_matches(body, i, kind, *pattern) for i, (kind, pattern) in enumerate(patterns.items())])
+    # The mark is made before the matches are spread over rows, so once for each text.
+    parts = docs.select(F.col(doc_id).alias("_id"), mark.alias("_mark"), every.alias("_matches"))
+    parts = parts.select("_id", "_mark", F.explode("_matches").alias("m"))
+    parts = parts.select("_id", "_mark", "m.gap", "m.match.*").dropDuplicates(["_id", "_mark", "rank", "i"])
+    upto = Window.partitionBy("_id", "_mark", "rank").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    ended = parts.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(upto).cast("int")).where("counts")
+    return ended.select("_id", "_mark", (F.col("end") - F.col("size")).alias("start"), "rank", "kind", "end")
 
 
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -60,11 +62,7 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", scope: int
     docs = docs.drop("spans")
     body = F.coalesce(F.col(text), F.lit(""))
     mark = F.xxhash64(body)
-    parts = (
-        docs.select(F.col(doc_id).alias("_id"), mark.alias("_mark"), F.explode(_parts(body)).alias("part"))
-        .distinct()
-        .select("_id", "_mark", "part.*")
-    )
+    parts = _parts(docs, doc_id, body, mark)
     near = Window.partitionBy("_id", "_mark").orderBy("start").rangeBetween(-scope, scope)
     has = lambda *kinds: F.max(F.col("kind").isin(*kinds)).over(near)
     names, secrets = has("access", "login"), has("assign", "hex", "blob")

@@ -13,11 +13,10 @@ the same component.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +49,11 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
     """doc_id and fingerprint of every document."""
     ship_package(docs.sparkSession)
 
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "fingerprint": [fingerprint(t, shingle) for t in batch["text"]]})
+    @F.arrow_udf("long")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t.as_py(), shingle) for t in texts], pa.int64())
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    return rows.mapInPandas(each, "id long, fingerprint long").withColumnRenamed("id", doc_id)
+    return docs.select(doc_id, of(text).alias("fingerprint"))
 
 
 def segment_balls(max_bits: int, segments: int) -> list[tuple[int, int, list[int]]]:
