@@ -40,7 +40,7 @@ CHUNK = re.compile(rf" ?[^\W_]++(?=[\x00-/:-@\[-`{{-\x7F]|\Z)| ?[^{WHITE}]+|[{WH
 # Pieces of a chunk, which no token crosses either: contractions, letters, numbers, other signs.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+")
 # Results that a task remembers, of each kind, and the longest text among them.
-KEPT = 500_000
+KEPT = 400_000
 KEPT_CHARS = 40
 
 
@@ -235,8 +235,7 @@ class Tokenizer:
         def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bytes_of = token_bytes(file.value)
             for rows in batches:
-                ids = rows.flatten().to_numpy().tolist()
-                ends = np.cumsum(rows.value_lengths().fill_null(0)).tolist()
-                yield pa.array([decode(ids[a:b], bytes_of) for a, b in zip([0, *ends], ends)], pa.string())
+                ids, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0)).tolist()
+                yield pa.array([decode(ids[a:b].tolist(), bytes_of) for a, b in zip([0, *ends], ends)], pa.string())
 
         return text_of(ids)
