@@ -20,8 +20,9 @@ a row.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,8 +37,7 @@ from quotemart.sources import tables
 _PRECEDENCE = ["extracted_at", "board", "close_price", "currency", "split_cum_factor", "updated_at", "exchange", "trade_date", "sec_id"]
 
 
-# Identity a row is upserted on: the parts of the price key. It equals the price key whenever
-# that exists, and still gives a row without a ticker one identity per day, inside its partition.
+# Identity a row with a ticker is upserted on: the parts of the price key.
 _IDENTITY = ["exchange", "sec_id", "trade_date"]
 
 
@@ -45,12 +45,29 @@ def upsert_latest(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Merge fact rows into stored rows: per exchange, ticker and day the latest row wins.
 
     The winner is a deterministic maximum, so merging the same rows again
-    changes nothing; the aggregate combines map-side before its shuffle.
+    changes nothing; the aggregate combines map-side before its shuffle. Rows
+    without a ticker have no key and are kept by ``latest_keyless``.
     """
-    both = rows if stored is None else stored.select(*FACT_COLUMNS).unionByName(rows.select(*FACT_COLUMNS))
+    sources = [df.select(*FACT_COLUMNS) for df in (stored, rows) if df is not None]
+    both = functools.reduce(DataFrame.unionByName, sources).where(F.col("sec_id").isNotNull())
     rest = [c for c in _PRECEDENCE if c not in _IDENTITY] + ["price_key"]
     best = both.groupBy(*_IDENTITY).agg(F.max(F.struct(*rest)).alias("_b"))
-    return best.select(*_IDENTITY, *[F.col(f"_b.{c}").alias(c) for c in rest]).select(*FACT_COLUMNS)
+    keyed = best.select(*_IDENTITY, *[F.col(f"_b.{c}").alias(c) for c in rest]).select(*FACT_COLUMNS)
+    return keyed.unionByName(latest_keyless(sources))
+
+
+def latest_keyless(sources: list[DataFrame]) -> DataFrame:
+    """Rows without a ticker: for each exchange, day and board all those of its latest load.
+
+    Equal rows are numbered within each source, so that a batch that is merged
+    again adds none, while rows that were equal in one source all stay.
+    """
+    content = [c for c in FACT_COLUMNS if c != "updated_at"]
+    alike = Window.partitionBy(*content).orderBy("updated_at")
+    numbered = [df.where(F.col("sec_id").isNull()).withColumn("_copy", F.row_number().over(alike)) for df in sources]
+    rows = functools.reduce(DataFrame.unionByName, numbered).groupBy(*content, "_copy").agg(F.max("updated_at").alias("updated_at"))
+    latest = F.max("extracted_at").over(Window.partitionBy("exchange", "trade_date", "board"))
+    return rows.withColumn("_latest", latest).where("extracted_at = _latest").select(*FACT_COLUMNS)
 
 
 def apply_batch(

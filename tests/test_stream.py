@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+import rows
 from pyspark.sql import functions as F
 
+from quotemart.operators.fact import build_fact_rows
 from quotemart.plans import catalog, fact_jobs
 from quotemart.session import work_dir
 from quotemart.sources import raw
@@ -61,3 +63,17 @@ def test_replaying_a_batch_is_idempotent(spark, data_dir):
     once = sorted(map(tuple, fact_stream.read_store(spark, store, MONTHLY).collect()))
     fact_stream.apply_batch(spark, history, splits, store, "EXM", catalog.RUN_TS, MONTHLY)
     assert sorted(map(tuple, fact_stream.read_store(spark, store, MONTHLY).collect())) == once
+
+
+def test_rows_without_a_ticker_stay_together_by_board_and_load(spark):
+    def fact(*found):
+        made = [{"dt": rows.d("2026-09-01"), "SECID": None, "board": b, "LEGALCLOSEPRICE": c, "VOLUME": v, "_extracted_at": rows.ts(t)} for b, c, v, t in found]
+        return build_fact_rows(rows.history(spark, made), rows.splits(spark, []), "EXM", rows.ts("2026-10-01 00:00:00"))
+
+    early, late = "2026-09-02 00:05:00", "2026-09-03 00:05:00"
+    stored = fact(("TQBR", 1.0, 1.0, early), ("SMAL", 2.0, 1.0, early))
+    # The first two rows differ only in a column that the fact does not hold.
+    batch = fact(("TQBR", 5.0, 1.0, late), ("TQBR", 5.0, 2.0, late), ("TQBR", 6.0, 1.0, late))
+    once = fact_stream.upsert_latest(stored, batch)
+    for merged in (once, fact_stream.upsert_latest(once, batch)):
+        assert sorted((r["board"], r["close_price"]) for r in merged.collect()) == [("SMAL", 2.0), ("TQBR", 5.0), ("TQBR", 5.0), ("TQBR", 6.0)]
