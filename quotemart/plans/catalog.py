@@ -17,11 +17,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemart.operators import asof, portfolio, quality, scd2, split_factor, staging
+from quotemart.operators import asof, portfolio, price_series, quality, scd2, split_factor, staging, staging_checks
 from quotemart.operators.contracts import enforce_contract
 from quotemart.operators.fact import build_fact_rows
 from quotemart.operators.merge import window_start_frame
-from quotemart.plans import load_jobs
+from quotemart.plans import load_jobs, site_export
 from quotemart.schemas import FACT_PRICE_DAILY, RAW_HISTORY, RAW_LISTING
 from quotemart.session import cut_lineage, work_dir
 from quotemart.sources import pages as page_src
@@ -253,9 +253,43 @@ def display_prices(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def adjusted_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """The price chart of the busiest ticker that was split: its closes in the last day's share units."""
+    return price_series.adjusted_price_history(price_fact(spark, root), raw.read_splits(spark, root), EXCHANGE)
+
+
+def split_price_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Every published split against the official closes around it, to find wrong dates and sizes."""
+    return price_series.split_price_evidence(raw.read_splits(spark, root), price_fact(spark, root), EXCHANGE)
+
+
+def publish_site_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Export names and prices for the site and return tonight's exports joined, held back or not."""
+    fact, dim = materialized_fact(spark, root), materialized_dimension(spark, root)
+    splits, history = raw.read_splits(spark, root), staged_history(spark, root)
+    fact_gate = quality.fact_quality_gate(fact, dim, splits, history, EXCHANGE, ACCEPTED_CURRENCIES)
+    dimension_gate = quality.dimension_quality_gate(dim, fact, EXCHANGE, listing_boards(spark, root))
+    exports = site_export.publish_site_quotes(fact, dim, fact_gate, dimension_gate, work_dir(spark, "site"), RUN_TS)
+    return site_export.site_quotes(*[spark.read.parquet(e.path) for e in exports])
+
+
 # ---------------------------------------------------------------- checks
 
 
+def staging_quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and required columns of every staged table, checked before the marts are built."""
+    listing = raw.read_listing(spark, root)
+    return staging_checks.staging_quality_gate(
+        {
+            "history": staged_history(spark, root),
+            "listing": staging.stage_listing(listing),
+            "splits": stage_splits(spark, root),
+            "listing_state": scd2.listing_states(listing, EXCHANGE),
+            "snapshot": security_snapshot(spark, root),
+        }
+    )
+
+
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """History and split keys held by more than one row."""
     hist = quality.duplicate_keys(staging.stage_history(raw.read_history(spark, root)), "history_key", "history_key")

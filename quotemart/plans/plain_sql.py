@@ -772,6 +772,100 @@ FROM grouped
 )
 
 
+# ---------------------------------------------------------------- staged tables, chart series, site export
+
+
+def _staged_checks(table: str, rows: str, key: str, required: dict[str, str], load: str = "NULL") -> str:
+    """The uniqueness of ``key`` (within ``load``) and the conditions of ``required`` over ``rows``, one row each."""
+    repeated = f"""SELECT '{table}' AS table_name, 'unique_{key}' AS check_name, (SELECT coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM {rows} WHERE {key} IS NOT NULL GROUP BY {key}, {load} HAVING count(*) > 1)) AS violations"""
+    return "\nUNION ALL ".join(
+        [repeated, *(f"SELECT '{table}', '{name}', (SELECT count(*) FROM {rows} WHERE {bad})" for name, bad in required.items())]
+    )
+
+
+def _filled(*columns: str) -> dict[str, str]:
+    return {f"not_null_{c}": f"{c} IS NULL" for c in columns}
+
+
+STAGING_QUALITY_GATE_SQL = _with(
+    *SNAPSHOT,
+    f"history AS ({STAGE_HISTORY_SQL})",
+    f"listing AS ({STAGE_LISTING_SQL})",
+    f"staged_splits AS ({STAGE_SPLITS_SQL})",
+    f"states AS (SELECT {_STATE_COLUMNS} FROM listing_loads l JOIN snapshot_loadmax m ON l._extracted_at = m._extracted_at)",
+    "counts AS ("
+    + "\nUNION ALL ".join(
+        [
+            _staged_checks("history", "history", "history_key", _filled("history_key", "board", "dt", "sec_id")),
+            _staged_checks("listing", "listing", "listing_key", _filled("listing_key", "board"), "extracted_at"),
+            _staged_checks(
+                "splits",
+                "staged_splits",
+                "split_key",
+                _filled("split_key", "engine", "trade_date") | {"ratio_positive": "split_before <= 0 OR split_after <= 0"},
+            ),
+            _staged_checks("listing_state", "states", "security_id", _filled("security_id", "listing_till_date"), "extracted_at"),
+            _staged_checks("snapshot", "snapshot", "version_id", _filled("version_id", "security_id")),
+        ]
+    )
+    + ")",
+) + """
+SELECT table_name, check_name, CAST(violations AS BIGINT) AS violations,
+       CASE WHEN violations = 0 THEN 'pass' ELSE 'error' END AS status
+FROM counts
+"""
+
+ADJUSTED_PRICE_HISTORY_SQL = _with(
+    *FACT_CTES,
+    """chosen AS (
+  SELECT sec_id, (SELECT max(trade_date) FROM fact) AS as_of FROM fact WHERE sec_id IS NOT NULL GROUP BY sec_id
+  ORDER BY count(DISTINCT split_cum_factor) > 1 DESC, count(*) DESC, sec_id LIMIT 1)""",
+    """unit AS (
+  SELECT coalesce(round(product(v."after") / product(v."before"), 6), 1.0) AS k
+  FROM valid_splits v, chosen c WHERE v.secid = c.sec_id AND v.tradedate <= c.as_of)""",
+) + """
+SELECT f.sec_id, trade_date, currency, close_price, close_price * split_cum_factor / nullif(k, 0) AS adjusted_close
+FROM fact f JOIN chosen c ON f.sec_id = c.sec_id, unit
+QUALIFY row_number() OVER (PARTITION BY trade_date ORDER BY extracted_at DESC, board DESC,
+        close_price DESC NULLS LAST, currency DESC NULLS LAST) = 1
+"""
+
+SPLIT_PRICE_EVIDENCE_SQL = _with(
+    *FACT_CTES,
+    """split_days AS (
+  SELECT secid, tradedate, product("after") / product("before") AS split_ratio FROM valid_splits GROUP BY ALL)""",
+    """around AS (
+  SELECT s.*,
+    (SELECT {'d': trade_date, 'p': close_price} FROM fact f
+     WHERE f.sec_id = s.secid AND close_price IS NOT NULL AND trade_date < s.tradedate
+     ORDER BY trade_date DESC, extracted_at DESC, board DESC, close_price DESC LIMIT 1) AS b,
+    (SELECT {'d': trade_date, 'p': close_price} FROM fact f
+     WHERE f.sec_id = s.secid AND close_price IS NOT NULL AND trade_date >= s.tradedate
+     ORDER BY trade_date, extracted_at DESC, board DESC, close_price DESC LIMIT 1) AS a
+  FROM split_days s)""",
+) + """
+SELECT secid AS sec_id, tradedate AS split_date, split_ratio, b.d AS date_before, b.p AS close_before,
+       a.d AS date_after, a.p AS close_after, b.p / nullif(a.p, 0) AS price_ratio,
+       b.p / nullif(a.p, 0) / split_ratio AS deviation
+FROM around
+"""
+
+PUBLISH_SITE_QUOTES_SQL = _with(
+    *FACT_CTES,
+    *DIM_CTES,
+    """last_rows AS (
+  SELECT * FROM fact WHERE sec_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY exchange, sec_id ORDER BY trade_date DESC, extracted_at DESC, board DESC,
+          close_price DESC NULLS LAST, currency DESC NULLS LAST) = 1)""",
+) + f"""
+SELECT d.exchange, d.sec_id, d.short_name, d.full_name, d.price_decimals, f.trade_date AS price_date,
+       f.close_price, f.currency, f.split_cum_factor, (SELECT max(updated_at) FROM fact) AS data_updated_at
+FROM dim d LEFT JOIN last_rows f ON f.exchange = d.exchange AND f.sec_id = d.sec_id
+WHERE d.valid_to = {OPEN_TS} AND d.listing_till_date = {OPEN_DATE}
+"""
+
+
 def plain_sql() -> dict[str, str]:
     """Query name -> SQL text for every query whose result SQL can state."""
     return {
@@ -801,6 +895,10 @@ def plain_sql() -> dict[str, str]:
         "portfolio_holdings_on": PORTFOLIO_HOLDINGS_ON_SQL,
         "adjusted_prices": ADJUSTED_PRICES_SQL,
         "display_prices": DISPLAY_PRICES_SQL,
+        "adjusted_price_history": ADJUSTED_PRICE_HISTORY_SQL,
+        "split_price_evidence": SPLIT_PRICE_EVIDENCE_SQL,
+        "publish_site_quotes": PUBLISH_SITE_QUOTES_SQL,
+        "staging_quality_gate": STAGING_QUALITY_GATE_SQL,
         "check_unique": CHECK_UNIQUE_SQL,
         "check_not_null": CHECK_NOT_NULL_SQL,
         "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
