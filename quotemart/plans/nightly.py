@@ -28,7 +28,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.operators import boards
+from quotemart.operators import boards, scd2, staging, staging_checks
 from quotemart.plans import dimension_jobs, fact_jobs, load_jobs
 from quotemart.schemas import DIM_SECURITY, RAW_HISTORY, RAW_LISTING
 from quotemart.sources import raw
@@ -169,6 +169,22 @@ def reference_night(
     return dimension_jobs.rebuild_dimension(spark, wh.snapshot, wh.dimension, run_ts, wh.exchange, accepted, fact, raise_on_error)
 
 
+def check_staged_prices(spark: SparkSession, raw_root: str, run_date: _dt.date) -> None:
+    """Refuse the price fact when the history of the nightly window or the splits fail a staging check."""
+    window = staging.reload_window(raw.read_history(spark, raw_root), "dt", nightly_window_start(run_date))
+    staged = {"history": staging.stage_history(window), "splits": staging.stage_splits(raw.read_splits(spark, raw_root))}
+    staging_checks.require_staged(staging_checks.staging_quality_gate(staged), "fct_price_daily")
+
+
+def check_staged_listing(spark: SparkSession, raw_root: str, exchange: str) -> None:
+    """Refuse the dimension when the latest listing load fails a staging check."""
+    listing = raw.read_listing(spark, raw_root)
+    latest = listing.agg(F.max("_extracted_at")).first()[0]
+    load = listing.where(F.col("_extracted_at") == F.lit(latest))
+    staged = {"listing": staging.stage_listing(load), "listing_state": scd2.listing_states(load, exchange)}
+    staging_checks.require_staged(staging_checks.staging_quality_gate(staged), "dim_security")
+
+
 def nightly_fact(
     spark: SparkSession, raw_root: str, wh: Warehouse, run_date: _dt.date, run_ts: _dt.datetime
 ) -> fact_jobs.FactRun:
@@ -214,8 +230,10 @@ def main(argv: list[str] | None = None) -> None:
     run_ts = _dt.datetime.now(UTC)
     wh = Warehouse(args.warehouse, args.exchange, fact_jobs.FactLayout(args.grain))
     if args.pipeline == "fact":
+        check_staged_prices(spark, args.raw, run_date)
         nightly_fact(spark, args.raw, wh, run_date, run_ts)
     else:
+        check_staged_listing(spark, args.raw, args.exchange)
         nightly_dimension(spark, args.raw, wh, run_ts)
 
 

@@ -11,7 +11,7 @@ from rows import d, history, listing, splits, ts
 from quotemart.operators import scd2, staging, staging_checks
 from quotemart.operators.fact import build_fact_rows
 from quotemart.operators.price_series import adjusted_price_history, split_price_evidence
-from quotemart.plans import site_export
+from quotemart.plans import nightly, site_export
 
 RUN = ts("2026-04-10 06:00:00")
 
@@ -89,6 +89,24 @@ def test_an_error_stops_only_the_marts_its_table_feeds(spark):
         staging_checks.require_staged(report, "dim_security")
 
 
+def test_a_night_checks_only_what_it_has_just_landed(spark, tmp_path):
+    old, new = ({"dt": d(day), "SECID": "A"} for day in ("2026-03-01", "2026-04-09"))
+    for folder, rows in (("sound", [old, old, new]), ("broken", [old, new, new])):
+        history(spark, rows).write.parquet(f"{tmp_path}/{folder}/trade_history.parquet")
+        splits(spark, [(d("2026-04-01"), "A", 1, 2)]).write.parquet(f"{tmp_path}/{folder}/splits.parquet")
+    nightly.check_staged_prices(spark, f"{tmp_path}/sound", d("2026-04-10"))
+    with pytest.raises(staging_checks.StagingRefused, match="history.unique_history_key=2"):
+        nightly.check_staged_prices(spark, f"{tmp_path}/broken", d("2026-04-10"))
+
+    first, last = ts("2026-04-01 01:00:00"), ts("2026-04-08 01:00:00")
+    load = [{"SECID": "A", "history_till": d("2026-04-01"), "_extracted_at": t} for t in (first, first, last)]
+    listing(spark, load).write.parquet(f"{tmp_path}/sound/listing_loads.parquet")
+    listing(spark, load + load[2:]).write.parquet(f"{tmp_path}/broken/listing_loads.parquet")
+    nightly.check_staged_listing(spark, f"{tmp_path}/sound", "EXM")
+    with pytest.raises(staging_checks.StagingRefused, match="listing.unique_listing_key=2"):
+        nightly.check_staged_listing(spark, f"{tmp_path}/broken", "EXM")
+
+
 def test_empty_staged_tables_pass(spark):
     report = staging_checks.staging_quality_gate({"history": staging.stage_history(history(spark, []))})
     assert {(r.violations, r.status) for r in report.collect()} == {(0, "pass")}
