@@ -7,14 +7,13 @@ Two kinds of temporal join occur:
   extra condition. The dimension side is broadcast when its count is within
   the bound.
 * *As-of prices* (the fact): "the row of that day, else the last earlier one".
-  A ticker has thousands of days and any ticker may carry a large share of the
-  lookups, so neither a per-ticker window over all lookups nor a join on the
-  ticker alone is safe. Instead each ticker's days are expanded into a daily
-  calendar that maps every calendar date inside the ticker's span to its as-of
-  trade day; a lookup then becomes an equi-join on exchange, ticker and date.
-  Dates after a ticker's last day are clamped to that day through a one-row-per
-  -ticker span table (broadcast at run time when adaptive execution measures
-  it small).
+  Any ticker may carry a large share of the lookups, so neither a per-ticker
+  window over all lookups nor a join on the ticker alone is safe. Each ticker
+  and date is therefore looked up once: the distinct dates asked for are sorted
+  in between the ticker's trade days, and every one takes the last trade day
+  before it. A ticker's share of that sort is bounded by the days there are, not
+  by its lookups. The answers go back to the lookups by an equi-join on
+  exchange, ticker and date, which spreads a busy ticker over its dates.
 """
 
 from __future__ import annotations
@@ -122,28 +121,6 @@ def ticker_spans(days: DataFrame) -> DataFrame:
     return days.groupBy(*TICKER).agg(F.min("trade_date").alias("_first_day"), F.max("trade_date").alias("_last_day"))
 
 
-def asof_calendar(days: DataFrame, carry: list[str]) -> DataFrame:
-    """Every calendar date inside a ticker's span mapped to its as-of fact day.
-
-    ``carry`` columns of that day come along. The window orders the days of one
-    ticker only, so its size is bounded by the trade calendar.
-    """
-    w = Window.partitionBy(*TICKER).orderBy("trade_date")
-    nxt = F.lead("trade_date").over(w)
-    spans = days.select(
-        *TICKER,
-        "trade_date",
-        *carry,
-        F.coalesce(F.date_sub(nxt, 1), F.col("trade_date")).alias("_until"),
-    )
-    return spans.select(
-        *TICKER,
-        F.explode(F.sequence(F.col("trade_date"), F.col("_until"))).alias("_cal_date"),
-        F.col("trade_date").alias("price_date"),
-        *carry,
-    )
-
-
 def asof_lookup(
     queries: DataFrame,
     days: DataFrame,
@@ -153,22 +130,25 @@ def asof_lookup(
     """Backward as-of join: for each query row, the day row on ``date_col`` or the last before it.
 
     Adds ``price_date`` and the ``carry`` columns (all null when the ticker has no
-    day on or before the date). ``queries`` must carry ``exchange`` and ``sec_id``.
+    day on or before the date, or when ticker or date is null). ``queries`` must
+    carry ``exchange`` and ``sec_id``. Days of tickers that nobody asks for are
+    left out before they are sorted.
     """
-    spans = measured_side(ticker_spans(days))
-    clamped = queries.join(spans, TICKER, "left").withColumn(
-        "_lookup",
-        F.when(F.col(date_col) >= F.col("_first_day"), F.least(F.col(date_col), F.col("_last_day"))),
+    asked = queries.select(*TICKER, date_col).dropna().distinct()
+    priced = days.join(measured_side(asked.select(*TICKER).distinct()), TICKER, "left_semi").select(
+        *TICKER,
+        F.col("trade_date").alias(date_col),
+        F.struct(F.col("trade_date").alias("price_date"), *carry).alias("_day"),
     )
-    cal = asof_calendar(days, carry)
-    out = clamped.join(
-        cal.withColumnRenamed("exchange", "_c_exchange").withColumnRenamed("sec_id", "_c_sec_id"),
-        (F.col("exchange") == F.col("_c_exchange"))
-        & (F.col("sec_id") == F.col("_c_sec_id"))
-        & (F.col("_lookup") == F.col("_cal_date")),
-        "left",
+    up_to = Window.partitionBy(*TICKER).orderBy(date_col, "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    found = (
+        priced.withColumn("_asks", F.lit(False))
+        .unionByName(asked.withColumn("_asks", F.lit(True)), allowMissingColumns=True)
+        .withColumn("_last", F.last("_day", ignorenulls=True).over(up_to))
+        .where("_asks")
+        .select(*TICKER, date_col, "_last.*")
     )
-    return out.select(*queries.columns, "price_date", *carry)
+    return queries.join(found, [*TICKER, date_col], "left").select(*queries.columns, "price_date", *carry)
 
 
 def price_as_of(lots: DataFrame, fact: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.columns import exact_sum_double, round_to_places
@@ -34,51 +34,80 @@ def _lots_with_base(lots: DataFrame, days: DataFrame) -> DataFrame:
     return base.withColumnRenamed("split_cum_factor", "base_factor").drop("price_date")
 
 
-def lot_days(lots: DataFrame, fact: DataFrame) -> DataFrame:
-    """Every lot with every fact day of its ticker from its opening on.
+def _split_adjusted():
+    """Quantity of the day, from the quantity and split factor of the opening day."""
+    return F.try_divide(F.col("quantity") * F.col("split_cum_factor"), F.col("base_factor"))
 
-    A range join ``d >= opened_on`` on the ticker would compare a hot ticker's
-    lots with all of its days in one task. Both sides are therefore keyed by
-    month as well: a lot is repeated for each month from its opening month to
-    its ticker's last month, and only the opening month needs the range filter.
+
+def _on_each_day(held: DataFrame, days: DataFrame) -> DataFrame:
+    """``held`` rows once for every fact day of their ticker from ``held_from`` to before ``held_until`` (null: no end).
+
+    A range join on the ticker would compare all rows of a hot ticker with all
+    of its days in one task. Both sides are therefore keyed by month as well: a
+    row is repeated for each month it touches, up to its ticker's last month.
     """
-    days = fact_days(fact)
-    based = _lots_with_base(lots, days)
     spans = measured_side(ticker_spans(days))
-    lot_months = based.join(spans, TICKER, "inner").where(F.col("opened_on") <= F.col("_last_day")).select(
-        *based.columns,
-        F.explode(
-            F.sequence(_month(F.col("opened_on")), _month(F.col("_last_day")), F.expr("interval 1 month"))
-        ).alias("_month"),
-    )
-    day_rows = days.select(*TICKER, "trade_date", "close_price", "split_cum_factor", _month(F.col("trade_date")).alias("_month"))
-    joined = lot_months.join(day_rows, TICKER + ["_month"]).where(F.col("trade_date") >= F.col("opened_on"))
-    return joined.select(
-        "lot_id",
-        "portfolio_id",
-        *TICKER,
-        "trade_date",
-        "close_price",
-        F.try_divide(F.col("quantity") * F.col("split_cum_factor"), F.col("base_factor")).alias("quantity"),
+    last_held = F.least(F.date_sub("held_until", 1), "_last_day")  # least() skips nulls
+    months = F.sequence(_month(F.col("held_from")), _month(last_held), F.expr("interval 1 month"))
+    by_month = (
+        held.join(spans, TICKER)
+        .where(F.col("held_from") <= last_held)
+        .select(*held.columns, F.explode(months).alias("_month"))
+    )
+    day_rows = days.select(
+        *TICKER, "trade_date", "close_price", "split_cum_factor", _month(F.col("trade_date")).alias("_month")
+    )
+    return by_month.join(day_rows, TICKER + ["_month"]).where(
+        (F.col("trade_date") >= F.col("held_from"))
+        & (F.col("held_until").isNull() | (F.col("trade_date") < F.col("held_until")))
     )
 
 
 def lot_quantity(lots: DataFrame, fact: DataFrame) -> DataFrame:
     """Split-adjusted quantity of every lot on every trade day of its ticker from its opening on."""
-    return lot_days(lots, fact).select("lot_id", "trade_date", "quantity")
+    days = fact_days(fact)
+    held = _lots_with_base(lots, days).withColumnRenamed("opened_on", "held_from")
+    on_days = _on_each_day(held.withColumn("held_until", F.lit(None).cast("date")), days)
+    return on_days.select("lot_id", "trade_date", _split_adjusted().alias("quantity"))
+
+
+def running_holdings(lots: DataFrame, days: DataFrame) -> DataFrame:
+    """What each portfolio holds of each ticker, as one row per change.
+
+    A row holds from ``held_from`` to before ``held_until`` (null: to this day)
+    and gives the number of lots and their summed quantity in the share units of
+    ``base_factor``. Lots opened under different split factors are summed apart,
+    so the sum is a plain exact one of the quantities bought. Lots without an
+    opening day are left out.
+    """
+    holding = ["portfolio_id", *TICKER, "base_factor"]
+    opened = (
+        _lots_with_base(lots.where(F.col("opened_on").isNotNull()), days)
+        .groupBy(*holding, F.col("opened_on").alias("held_from"))
+        .agg(F.sum(F.col("quantity").cast("decimal(38,10)")).alias("_bought"), F.count(F.lit(1)).alias("_opened"))
+    )
+    in_order = Window.partitionBy(*holding).orderBy("held_from")
+    return opened.select(
+        *holding,
+        "held_from",
+        F.lead("held_from").over(in_order).alias("held_until"),
+        F.sum("_bought").over(in_order).cast("double").alias("quantity"),
+        F.sum("_opened").over(in_order).alias("lots"),
+    )
 
 
 def portfolio_value(lots: DataFrame, fact: DataFrame) -> DataFrame:
     """Daily value of each portfolio: sum of quantity times official close (null close = 0).
 
-    The sum is exact (decimal) before conversion; a large portfolio is combined
-    map-side before the shuffle on portfolio and day.
+    Lots are summed to running holdings before days come in, so the rows that
+    meet the days follow what is held, not how many lots it was bought in. All
+    sums are exact (decimal) before conversion.
     """
-    rows = lot_days(lots, fact)
-    value = F.when(F.col("quantity").isNotNull(), F.col("quantity") * F.coalesce(F.col("close_price"), F.lit(0.0)))
+    days = fact_days(fact)
+    rows = _on_each_day(running_holdings(lots, days), days)
     return rows.groupBy("portfolio_id", "trade_date").agg(
-        exact_sum_double(value).alias("value"),
-        F.count(F.lit(1)).alias("lots"),
+        exact_sum_double(_split_adjusted() * F.coalesce(F.col("close_price"), F.lit(0.0))).alias("value"),
+        F.sum("lots").alias("lots"),
     )
 
 
