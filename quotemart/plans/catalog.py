@@ -21,11 +21,11 @@ from quotemart.operators import asof, portfolio, price_series, quality, scd2, sp
 from quotemart.operators.contracts import enforce_contract
 from quotemart.operators.fact import build_fact_rows
 from quotemart.operators.merge import window_start_frame
-from quotemart.plans import load_jobs, site_export
-from quotemart.schemas import FACT_PRICE_DAILY, RAW_HISTORY, RAW_LISTING
+from quotemart.plans import dimension_jobs, fact_jobs, load_jobs, site_export
+from quotemart.schemas import DIM_SECURITY, FACT_PRICE_DAILY, RAW_HISTORY, RAW_LISTING, SNAPSHOT
 from quotemart.session import cut_lineage, work_dir
 from quotemart.sources import pages as page_src
-from quotemart.sources import raw
+from quotemart.sources import raw, tables
 
 UTC = _dt.timezone.utc
 
@@ -39,6 +39,8 @@ HOLDINGS_DAY = _dt.date(2026, 6, 30)
 DIMENSION_AS_OF = _dt.datetime(2026, 6, 30, 12, 0, 0, tzinfo=UTC)
 # Accepted currencies of the fact.
 ACCEPTED_CURRENCIES = ["RUB"]
+# The landed markets have few rows a day: by month, a build writes dozens of files instead of thousands.
+STORED_LAYOUT = fact_jobs.FactLayout("month")
 
 
 # ---------------------------------------------------------------- shared building blocks
@@ -112,8 +114,20 @@ def attach_split_factor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_price_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Full build of the daily price fact."""
-    return price_fact(spark, root)
+    """Full build of the daily price fact: stored, then checked; returns the stored rows.
+
+    The run's own folder holds the table (``fact``) and the report of its quality
+    gate (``quality``). Failed checks stand in the report; the rows stay readable.
+    """
+    run = work_dir(spark, "price-fact")
+    history, splits = raw.read_history(spark, root), raw.read_splits(spark, root)
+    fact_jobs.full_build(spark, history, splits, f"{run}/fact", EXCHANGE, RUN_TS, layout=STORED_LAYOUT)
+    fact = fact_jobs.read_fact(spark, f"{run}/fact", STORED_LAYOUT)
+    report = quality.fact_quality_gate(
+        fact, materialized_dimension(spark, root), splits, staging.stage_history(history), EXCHANGE, ACCEPTED_CURRENCIES
+    )
+    report.write.parquet(f"{run}/quality")
+    return fact
 
 
 def enforce_fact_contract(spark: SparkSession, root: str) -> DataFrame:
@@ -135,13 +149,32 @@ def listing_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_security_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Type 2 snapshot of securities from every listing load."""
-    return security_snapshot(spark, root)
+    """Type 2 snapshot of securities from every listing load, stored as a new state.
+
+    The run's own folder holds the state (``snapshot``) and the listing rows that
+    have no SECID and so are in no version (``left_out``).
+    """
+    run = work_dir(spark, "security-snapshot")
+    listing = raw.read_listing(spark, root)
+    state = dimension_jobs.replay_loads(spark, listing, f"{run}/snapshot", EXCHANGE)
+    listing.where(F.col("SECID").isNull()).write.parquet(f"{run}/left_out")
+    return spark.read.schema(SNAPSHOT).parquet(state.path)
 
 
 def build_dim_security(spark: SparkSession, root: str) -> DataFrame:
-    """The security dimension."""
-    return security_dimension(spark, root)
+    """The security dimension, rebuilt from a stored snapshot and checked; returns the stored rows.
+
+    The run's own folder holds the snapshot's state (``snapshot``), the table
+    (``dimension``) and the report of its quality gate (``quality``).
+    """
+    run = work_dir(spark, "security-dimension")
+    dimension_jobs.replay_loads(spark, raw.read_listing(spark, root), f"{run}/snapshot", EXCHANGE)
+    boards = listing_boards(spark, root)
+    dimension_jobs.rebuild_dimension(spark, f"{run}/snapshot", f"{run}/dimension", RUN_TS, EXCHANGE, boards)
+    dimension = spark.read.schema(DIM_SECURITY).parquet(f"{run}/dimension")
+    report = quality.dimension_quality_gate(dimension, price_fact(spark, root), EXCHANGE, boards)
+    report.write.parquet(f"{run}/quality")
+    return dimension
 
 
 def current_securities(spark: SparkSession, root: str) -> DataFrame:
@@ -162,14 +195,20 @@ def _previous_loads_and_latest(spark: SparkSession, root: str):
 
 
 def scd2_snapshot_step(spark: SparkSession, root: str) -> DataFrame:
-    """The latest listing load applied to the snapshot of all earlier loads."""
+    """The latest listing load applied to the stored snapshot of all earlier loads.
+
+    The result is a state of its own beside the earlier one; a refused load adds none.
+    """
     listing, latest_ts, earlier = _previous_loads_and_latest(spark, root)
-    before = scd2.replay_snapshot(scd2.listing_states(earlier, EXCHANGE))
+    states = f"{work_dir(spark, 'snapshot-step')}/snapshot"
+    before = dimension_jobs.replay_loads(spark, earlier, states, EXCHANGE).path
     state = scd2.listing_state(listing, EXCHANGE, latest_ts)
     try:
-        return scd2.snapshot_step(before, state, latest_ts)
+        after = scd2.snapshot_step(spark.read.schema(SNAPSHOT).parquet(before), state, latest_ts)
     except scd2.LoadRefused:
-        return before  # a refused load changes nothing
+        return spark.read.schema(SNAPSHOT).parquet(before)
+    path = tables.write_new_state(after, states, latest_ts.astimezone(UTC))
+    return spark.read.schema(SNAPSHOT).parquet(path)
 
 
 def scd2_add_tracked_column(spark: SparkSession, root: str) -> DataFrame:
