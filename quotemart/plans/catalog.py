@@ -5,6 +5,7 @@
 Every function reads what it needs from there, builds the marts it depends on
 as lazy plans, and returns a DataFrame; nothing is collected to the driver
 except single scalars such as a window bound.
+The build reports and the snapshot step also store their result, in a new folder under the session's work folder.
 
 The run parameters below are the defaults of a nightly run; the operator
 modules take all of them as arguments.
