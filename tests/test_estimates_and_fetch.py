@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 from collections import Counter
 
@@ -9,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemart.plans import catalog, load_jobs
+from quotemart.schemas import API_PAGES
 from quotemart.sources import raw
 
 
@@ -43,3 +46,23 @@ def test_replayed_fetch_is_stable_between_runs(spark, data_dir):
     once = sorted(map(tuple, catalog.fetch_exchange_pages(spark, root).collect()), key=repr)
     again = sorted(map(tuple, catalog.fetch_exchange_pages(spark, root).collect()), key=repr)
     assert once == again
+
+
+def test_fetch_keeps_apart_runs_that_overlap_in_time(spark, data_dir, tmp_path):
+    recorded = raw.read_pages(spark, os.path.join(data_dir, "sf0.001"))
+    copies = recorded.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    pages = copies.withColumn("page_id", F.col("page_id") + 1_000_000 * F.col("copy")).drop("copy")
+    # Made up for this test: one run needs a second page and two attempts for it, the other ends with its first page.
+    body = lambda n: json.dumps({"history": {"columns": ["SECID"], "data": [[f"S{i}"] for i in range(n)]}})
+    answers = [(0, 1, 200, 3), (0, 1, 200, 100), (100, 1, 504, 0), (100, 2, 200, 7)]
+    at = dt.datetime(2026, 9, 2, tzinfo=dt.timezone.utc)
+    made_up = [
+        (i, "history", "shares", "TWICE", at.date(), start, attempt, at, status, body(n) if status == 200 else None)
+        for i, (start, attempt, status, n) in enumerate(answers)
+    ]
+    pages = pages.unionByName(spark.createDataFrame(made_up, API_PAGES))
+    pages.write.parquet(f"{tmp_path}/api_pages.parquet")
+    fetched = catalog.fetch_exchange_pages(spark, str(tmp_path))
+    pages = pages.select(fetched.columns)
+    assert recorded.where("http_status <> 200").count() > 0
+    assert sorted(map(tuple, fetched.collect()), key=repr) == sorted(map(tuple, pages.collect()), key=repr)
