@@ -22,8 +22,7 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
-from itertools import chain, zip_longest
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +41,8 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Results that a task remembers, of each kind, and the longest text among them.
 KEPT = 400_000
 KEPT_CHARS = 40
+# Rows whose results a task holds at once.
+ROWS_AT_ONCE = 500
 
 
 class Remembered(dict):
@@ -82,6 +83,10 @@ def decode(ids: list[int], bytes_of: dict[int, bytes]) -> str:
     return b"".join(map(bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
+def packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class TokenEnds:
     """An automaton that reads a text and names, at every character, the tokens that end there.
 
@@ -91,11 +96,15 @@ class TokenEnds:
     def __init__(self, tokens: dict[str, int]):
         self.tokens = tokens
         self.beginnings = {token[:n] for token in tokens for n in range(len(token) + 1)}
+        # What a state stands for is kept once, however many ways lead to it.
+        self.reached: dict[str, tuple[str, list[tuple[int, int]]]] = {}
 
     def step(self, text: str) -> tuple[str, list[tuple[int, int]]]:
         """From a state and the next character, joined, to the next state and the tokens that end with it, longest first, with their lengths."""
         state = next(text[i:] for i in range(len(text) + 1) if text[i:] in self.beginnings)
-        return state, [(self.tokens[state[i:]], len(state) - i) for i in range(len(state)) if state[i:] in self.tokens]
+        if state not in self.reached:
+            self.reached[state] = state, [(self.tokens[state[i:]], len(state) - i) for i in range(len(state)) if state[i:] in self.tokens]
+        return self.reached[state]
 
 
 class Vocabulary:
@@ -183,15 +192,21 @@ class Vocabulary:
             return PIECE.findall(chunk)
         return [chunk[start:end] for _, (start, end) in self.library_splitter.pre_tokenize_str(chunk)]
 
-    def encode_chunk(self, chunk: str) -> tuple[int, ...]:
-        return tuple(i for piece in self.pieces(chunk) for i in self.encode_piece(piece))
+    def encode_chunk(self, chunk: str) -> bytes:
+        return packed(i for piece in self.pieces(chunk) for i in self.encode_piece(piece))
+
+    def encode(self, text: str) -> array:
+        """Ids of a text."""
+        return array("i", self.encode_packed(text))
 
-    def encode(self, text: str) -> Iterator[int]:
-        """Ids of a text: chunks between special tokens, and those tokens, in turn."""
-        parts = self.special_pattern.split(text) if self.special_pattern else [text]
-        plain = (map(self.chunks.__getitem__, CHUNK.findall(part)) for part in parts[::2])
-        special = ([(self.special[part],)] for part in parts[1::2])
-        return chain.from_iterable(chain.from_iterable(chain.from_iterable(zip_longest(plain, special, fillvalue=()))))
+    def encode_packed(self, text: str) -> bytes:
+        """Ids of a text, four bytes each: chunks between special tokens, and those tokens, in turn."""
+        if not self.special_pattern:
+            return b"".join(map(self.chunks.__getitem__, CHUNK.findall(text)))
+        parts = self.special_pattern.split(text)
+        for i, part in enumerate(parts):
+            parts[i] = packed([self.special[part]]) if i % 2 else b"".join(map(self.chunks.__getitem__, CHUNK.findall(part)))
+        return b"".join(parts)
 
 
 @functools.lru_cache(maxsize=4)
@@ -200,6 +215,11 @@ def vocabulary(text: str) -> Vocabulary:
     return Vocabulary(text)
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Batches a few rows at a time, so that results are passed on before they take much memory."""
+    return (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
+
+
 class Tokenizer:
     """Column functions for one vocabulary file.
 
@@ -218,12 +238,10 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             words = vocabulary(file.value)
-            for texts in batches:
-                ids, ends = array("i"), array("i", [0])
-                for text in texts:
-                    ids.extend(words.encode(text.as_py() or ""))
-                    ends.append(len(ids))
-                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            for texts in _slices(batches):
+                ids = [words.encode_packed(text.as_py() or "") for text in texts]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
         return ids_of(text)
 
@@ -234,7 +252,7 @@ class Tokenizer:
         @F.arrow_udf("string")
         def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bytes_of = token_bytes(file.value)
-            for rows in batches:
+            for rows in _slices(batches):
                 ids, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0)).tolist()
                 yield pa.array([decode(ids[a:b].tolist(), bytes_of) for a, b in zip([0, *ends], ends)], pa.string())
 

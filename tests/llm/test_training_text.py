@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -157,3 +158,10 @@ def test_random_pieces_equal_the_library(vocabulary_file):
         ids = list(words.encode(text))
         assert ids == library.encode(text, add_special_tokens=False).ids, text
         assert byte_pair_encoding.decode(ids, bytes_of) == text
+
+
+def test_results_over_many_rows_are_passed_on_in_small_parts():
+    texts = pa.array([f"text {i}" for i in range(1201)])
+    parts = list(byte_pair_encoding._slices(iter([texts, texts.slice(0, 0)])))
+    assert max(map(len, parts)) <= byte_pair_encoding.ROWS_AT_ONCE
+    assert pa.concat_arrays(parts).equals(texts)
