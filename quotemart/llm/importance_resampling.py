@@ -38,6 +38,8 @@ from quotemart.session import ship_package, stored
 CRC_POLYNOMIAL = 0xEDB88320
 # Bytes of text whose running CRCs are held at once; a longer text is held alone.
 CHUNK_BYTES = 4_000_000
+# Rows of features that are counted or summed at once.
+ROWS_AT_ONCE = 200
 # A to Z become lower case; every other ASCII character but digits and letters becomes a space.
 _WORD_BYTES = (string.digits + string.ascii_letters).encode()
 _TO_WORDS = bytes(ord(chr(b).lower()) if b in _WORD_BYTES else b if b > 127 else 32 for b in range(256))
@@ -120,13 +122,19 @@ def buckets_of(text: Column, longest: int = 3, buckets: int = 10_000) -> Column:
     return hashed(text)
 
 
+def _slices(features: pa.Array) -> Iterator[pa.Array]:
+    """The features of a batch, a few rows at a time: work on them takes several times their own memory."""
+    return (features.slice(at, ROWS_AT_ONCE) for at in range(0, len(features), ROWS_AT_ONCE))
+
+
 def bucket_counts(features: DataFrame, column: str, buckets: int) -> np.ndarray:
     """How many features fall into each bucket; one partial count per task is shuffled."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            counts += np.bincount(batch.column(0).flatten(), minlength=buckets)
+            for part in _slices(batch.column(0)):
+                counts += np.bincount(part.flatten(), minlength=buckets)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen])], ["bucket", "n"])
 
@@ -144,13 +152,18 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.array([math.floor(1000 * math.log(ratio(int(s), int(t)))) for s, t in zip(corpus, target)], np.int64)
 
 
+def summed_gains(features: pa.Array, gains: np.ndarray) -> np.ndarray:
+    """The gains of each row's features, summed."""
+    sizes = features.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    upto = np.concatenate([[0], np.cumsum(gains[features.flatten().to_numpy(zero_copy_only=False)])])
+    ends = np.cumsum(sizes)
+    return upto[ends] - upto[ends - sizes]
+
+
 def _weight(column: str, gains: np.ndarray) -> Column:
     @F.arrow_udf("long")
     def summed(features: pa.Array) -> pa.Array:
-        sizes = features.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        upto = np.concatenate([[0], np.cumsum(gains[features.flatten().to_numpy(zero_copy_only=False)])])
-        ends = np.cumsum(sizes)
-        return pa.array(upto[ends] - upto[ends - sizes], pa.int64())
+        return pa.array(np.concatenate([np.empty(0, np.int64), *[summed_gains(part, gains) for part in _slices(features)]]))
 
     return summed(F.col(column))
 

@@ -165,3 +165,12 @@ def test_results_over_many_rows_are_passed_on_in_small_parts():
     parts = list(byte_pair_encoding._slices(iter([texts, texts.slice(0, 0)])))
     assert max(map(len, parts)) <= byte_pair_encoding.ROWS_AT_ONCE
     assert pa.concat_arrays(parts).equals(texts)
+
+
+def test_features_are_summed_a_few_rows_at_a_time():
+    rows = [[i % 7] * (i % 5) for i in range(1001)]
+    features, gains = pa.array(rows, pa.list_(pa.int32())), np.arange(7) - 3
+    parts = list(importance_resampling._slices(features))
+    assert max(map(len, parts)) <= importance_resampling.ROWS_AT_ONCE
+    sums = np.concatenate([importance_resampling.summed_gains(part, gains) for part in parts])
+    assert sums.tolist() == [sum(int(gains[f]) for f in row) for row in rows]
