@@ -19,6 +19,10 @@ from quotemart.operators.asof import TICKER, asof_lookup, fact_days, ticker_span
 from quotemart.operators.split_factor import attach_factor, split_factor_intervals
 
 
+# Months of holding, summed over lots, that one task turns into days.
+MONTHS_PER_TASK = 400_000
+
+
 def _month(c):
     return F.trunc(c, "month")
 
@@ -39,12 +43,20 @@ def _split_adjusted():
     return F.try_divide(F.col("quantity") * F.col("split_cum_factor"), F.col("base_factor"))
 
 
-def _on_each_day(held: DataFrame, days: DataFrame) -> DataFrame:
+def day_tasks(lots: DataFrame, fact: DataFrame) -> int:
+    """Tasks in which lots meet the days: each row becomes one for every day held, so its own size says little."""
+    last = fact.agg(F.max("trade_date")).first()[0]
+    months = F.greatest(F.months_between(F.lit(last).cast("date"), "opened_on"), F.lit(0.0)) + 1
+    return int((lots.agg(F.sum(months)).first()[0] or 0) // MONTHS_PER_TASK) + 1
+
+
+def _on_each_day(held: DataFrame, days: DataFrame, tasks: int) -> DataFrame:
     """``held`` rows once for every fact day of their ticker from ``held_from`` to before ``held_until`` (null: no end).
 
     A range join on the ticker would compare all rows of a hot ticker with all
     of its days in one task. Both sides are therefore keyed by month as well: a
     row is repeated for each month it touches, up to its ticker's last month.
+    ``tasks`` (see ``day_tasks``) bounds the rows that one task makes.
     """
     spans = measured_side(ticker_spans(days))
     last_held = F.least(F.date_sub("held_until", 1), "_last_day")  # least() skips nulls
@@ -57,7 +69,8 @@ def _on_each_day(held: DataFrame, days: DataFrame) -> DataFrame:
     day_rows = days.select(
         *TICKER, "trade_date", "close_price", "split_cum_factor", _month(F.col("trade_date")).alias("_month")
     )
-    return by_month.join(day_rows, TICKER + ["_month"]).where(
+    keys = [*TICKER, "_month"]
+    return by_month.repartition(tasks, *keys).join(day_rows.repartition(tasks, *keys), keys).where(
         (F.col("trade_date") >= F.col("held_from"))
         & (F.col("held_until").isNull() | (F.col("trade_date") < F.col("held_until")))
     )
@@ -67,7 +80,7 @@ def lot_quantity(lots: DataFrame, fact: DataFrame) -> DataFrame:
     """Split-adjusted quantity of every lot on every trade day of its ticker from its opening on."""
     days = fact_days(fact)
     held = _lots_with_base(lots, days).withColumnRenamed("opened_on", "held_from")
-    on_days = _on_each_day(held.withColumn("held_until", F.lit(None).cast("date")), days)
+    on_days = _on_each_day(held.withColumn("held_until", F.lit(None).cast("date")), days, day_tasks(lots, fact))
     return on_days.select("lot_id", "trade_date", _split_adjusted().alias("quantity"))
 
 
@@ -104,7 +117,7 @@ def portfolio_value(lots: DataFrame, fact: DataFrame) -> DataFrame:
     sums are exact (decimal) before conversion.
     """
     days = fact_days(fact)
-    rows = _on_each_day(running_holdings(lots, days), days)
+    rows = _on_each_day(running_holdings(lots, days), days, day_tasks(lots, fact))
     return rows.groupBy("portfolio_id", "trade_date").agg(
         exact_sum_double(_split_adjusted() * F.coalesce(F.col("close_price"), F.lit(0.0))).alias("value"),
         F.sum("lots").alias("lots"),

@@ -163,3 +163,16 @@ def test_holdings_do_not_grow_with_the_number_of_lots(spark):
     assert held.count() == portfolio.running_holdings(_lots(spark, few), days).count() == 5
     last = {r.base_factor: (r.quantity, r.lots) for r in held.where("held_until IS NULL").collect()}
     assert last == {1.0: (40.0, 400), 10.0: (10.0, 100)}  # exact, though 0.1 has no exact double
+
+
+def test_more_months_held_are_spread_over_more_tasks(spark, monkeypatch):
+    lots = _lots(spark, [(i, i, "EXM", f"T{i}", d("2023-01-02"), 1.0) for i in range(40)])
+    days = [d("2023-01-02"), d("2023-12-29")]
+    rows = history(spark, [{"SECID": f"T{i}", "dt": day, "LEGALCLOSEPRICE": 1.0} for i in range(40) for day in days])
+    fact = build_fact_rows(rows, splits(spark, []), "EXM", RUN)
+    whole = portfolio.lot_quantity(lots, fact)
+    monkeypatch.setattr(portfolio, "MONTHS_PER_TASK", 30)
+    spread = portfolio.lot_quantity(lots, fact)
+    assert whole.rdd.getNumPartitions() == 1
+    assert spread.rdd.getNumPartitions() == portfolio.day_tasks(lots, fact) > 15
+    assert sorted(whole.collect()) == sorted(spread.collect()) and whole.count() == 80
