@@ -15,6 +15,7 @@ from quotemart.operators.merge import touched_partitions
 from quotemart.operators.staging import reload_window
 from quotemart.plans import fact_jobs
 from quotemart.plans.compaction import data_files
+from quotemart.session import cut_lineage
 
 MEASURES = ["days_total", "days_window", "rows_total", "rows_window", "files_total", "files_window", "bytes_total", "bytes_window"]
 
@@ -25,15 +26,17 @@ def table_scan_volume(name: str, table: DataFrame, opened: DataFrame | None, day
     ``opened=None`` stands for a refresh that reads nothing of the table.
     """
     late = F.col(day) >= F.lit(start)
-    figures = data_files(table, day).agg(
+    # The whole table is read once; all its figures come from this list of its files.
+    stored = cut_lineage(data_files(table, day))
+    figures = stored.agg(
         F.count_distinct(day).alias("days_total"),
         F.count_distinct(F.when(late, F.col(day))).alias("days_window"),
         F.sum("rows").alias("rows_total"),
         F.sum(F.when(late, F.col("rows"))).alias("rows_window"),
     )
-    for scan, part in ((table, "total"), (opened, "window")):
-        if scan is not None:
-            files = data_files(scan).agg(F.count(F.lit(1)).alias(f"files_{part}"), F.sum("bytes").alias(f"bytes_{part}"))
+    for listed, part in ((stored.select("file", "bytes").distinct(), "total"), (None if opened is None else data_files(opened), "window")):
+        if listed is not None:
+            files = listed.agg(F.count(F.lit(1)).alias(f"files_{part}"), F.sum("bytes").alias(f"bytes_{part}"))
             figures = figures.unionByName(files, allowMissingColumns=True)
     # Each figure stands in one of the rows only.
     return figures.agg(*[F.coalesce(F.max(m), F.lit(0)).alias(m) for m in MEASURES if m in figures.columns]).select(

@@ -8,7 +8,7 @@ from rows import d, history, splits, ts
 
 from quotemart.plans import fact_jobs, scan_volume
 from quotemart.schemas import RAW_HISTORY
-from quotemart.sources import tables
+from quotemart.sources import raw, tables
 
 DAYS = [f"2026-04-{n:02d}" for n in range(1, 21)]
 
@@ -55,3 +55,25 @@ def test_a_refresh_opens_no_file_before_its_window(spark, tmp_path):
     assert run.window_start == d("2026-04-13")
     late = fact_jobs.read_partitions(spark, fact, fact_jobs.DAILY, [d(day) for day in DAYS[12:]])
     assert {r.updated_at for r in late.collect()} == {ts("2026-04-22 06:00:00").replace(tzinfo=None)}
+
+
+def test_all_figures_of_a_table_come_from_one_read(spark, tmp_path):
+    rows, _, _ = stored(spark, tmp_path)
+    report = scan_volume.table_scan_volume("history", rows, None, "dt", d("2026-04-13"))
+    assert "FileScan" not in report._jdf.queryExecution().executedPlan().toString()
+    assert (report.first().files_total, report.first().rows_total) == (20, 20)
+
+
+def test_a_table_of_many_days_is_listed_by_few_tasks(spark, tmp_path):
+    landed, sc = str(tmp_path / "history"), spark.sparkContext
+    days = [f"2026-{month:02d}-{n:02d}" for month in (3, 4, 5) for n in range(1, 29)]
+    tables.write_daily(history(spark, [{"dt": d(day), "SECID": "A"} for day in days]), landed)
+    sc.setJobGroup("listing", "open a table of many days")
+    try:
+        rows = raw.read_raw(spark, landed, RAW_HISTORY)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * sc.defaultParallelism < len(days)
+    assert rows.count() == len(days)
