@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from quotemart.functions.joins import bounded_broadcast
 from quotemart.schemas import RAW_HISTORY
-from quotemart.session import work_dir
+from quotemart.session import cut_lineage, work_dir
 from quotemart.sources import raw, tables
 
 COMPARED = "_COMPARED"
@@ -92,8 +92,10 @@ def pack_days(daily: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
     earlier = Window.partitionBy(*MONTH).orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
     per_day = data_files(daily, *DAY).groupBy(*DAY).agg(F.sum("bytes").alias("bytes")).withColumn("month", _month())
     number = F.floor(F.coalesce(F.sum("bytes").over(earlier), F.lit(0)) / F.lit(file_bytes))
-    places = per_day.select(*DAY, "month", number.alias("_file"))
-    return daily.join(bounded_broadcast(places), DAY).repartition(*MONTH, "_file").drop("_file")
+    places = cut_lineage(per_day.select(*DAY, "month", number.alias("_file")))
+    # With a number given, small tables too are written by many tasks: thousands of months take one task long.
+    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return daily.join(bounded_broadcast(places), DAY).repartition(tasks, *MONTH, "_file").drop("_file")
 
 
 def compaction_report(daily: DataFrame, packed: DataFrame) -> DataFrame:

@@ -89,3 +89,9 @@ def test_dates_skip_the_folders_of_other_months(spark, tmp_path):
     late = compaction.landed_history(spark, daily, packed, d("2026-04-01"), d("2026-04-01"))
     assert [r.SECID for r in late.collect()] == ["AAA"]
     assert late.where(F.col("dt") != d("2026-04-01")).isEmpty()
+
+
+def test_months_are_written_by_several_tasks(spark, tmp_path):
+    daily, packed = landed(spark, tmp_path, ROWS), str(tmp_path / "packed")
+    compaction.compact_history(spark, daily, packed)
+    assert len({name.split("-")[1] for name, _ in data_files(packed)}) > 1
